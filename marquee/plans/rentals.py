@@ -16,6 +16,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from marquee.functions.text import normalized
 from marquee.operators.ranking import rank_within
 from marquee.operators.sequences import week_bucket, with_previous, with_running_sum
 from marquee.plans.reports import film_payment_totals, returned_rental_time_by_film, seconds
@@ -488,6 +489,26 @@ def rental_integrity_check(tables: dict[str, DataFrame]) -> DataFrame:
     return out
 
 
+def city_namesake_conflicts(city: DataFrame, renter: DataFrame) -> DataFrame:
+    """City names that collide after trimming white space and lower-casing.
+
+    One row per normalised name held by two or more city ids, with the number of raw
+    spellings and of renters living in those cities.
+    """
+    renters = renter.groupBy("city_id").agg(F.count(F.lit(1)).alias("n"))
+    return (
+        city.select("city_id", "city", normalized(F.col("city")).alias("name_norm"))
+        .join(renters, "city_id", "left")
+        .groupBy("name_norm")
+        .agg(
+            F.countDistinct("city_id").alias("city_ids"),
+            F.countDistinct("city").alias("variants"),
+            F.coalesce(F.sum("n"), F.lit(0)).cast("bigint").alias("renters"),
+        )
+        .where(F.col("city_ids") >= 2)
+    )
+
+
 # ---------------------------------------------------------------------------
 # approximate answers
 
@@ -658,6 +679,11 @@ def rental_integrity_check_job(spark: SparkSession, root: str) -> DataFrame:
     return rental_integrity_check({name: t[name] for name in names})
 
 
+def city_namesake_conflicts_job(spark: SparkSession, root: str) -> DataFrame:
+    t = Tables(spark, root)
+    return city_namesake_conflicts(t.city, t.renter)
+
+
 def distinct_renters_per_film_approx_job(spark: SparkSession, root: str) -> DataFrame:
     t = Tables(spark, root)
     return distinct_renters_per_film_approx(t.rental, t.inventory)
@@ -881,3 +907,11 @@ RENTAL_INTEGRITY_CHECK_SQL = "\nUNION ALL\n".join(
     f"FROM {c} WHERE {c}.{cc} IS NOT NULL"
     for c, cc, p, pc in INTEGRITY_RELATIONS
 )
+
+CITY_NAMESAKE_CONFLICTS_SQL = """
+WITH c AS (SELECT city_id, city, lower(regexp_replace(city, '^\\s+|\\s+$', '', 'g')) AS name_norm FROM city),
+r AS (SELECT city_id, count(*) AS n FROM renter GROUP BY 1)
+SELECT name_norm, count(DISTINCT city_id) AS city_ids, count(DISTINCT city) AS variants,
+  CAST(coalesce(sum(n), 0) AS BIGINT) AS renters
+FROM c LEFT JOIN r USING (city_id) GROUP BY 1 HAVING count(DISTINCT city_id) >= 2
+"""

@@ -12,6 +12,7 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from marquee.functions.text import MISSING_TOKENS, normalized, words
 from marquee.functions.time import parse_text_time
@@ -135,6 +136,32 @@ def duplicate_review_texts(reviews: DataFrame, min_reviews: int = 3, min_length:
     )
 
 
+def export_partitioned_reviews(current: DataFrame, target: str, max_rows_per_file: int = 1_000_000) -> None:
+    """Writes reviews partitioned by app_id and review day, replacing only touched partitions.
+
+    Rows are shuffled by (app_id, day) so each partition folder is written by one task;
+    a large app spreads over its days, and files are capped at ``max_rows_per_file``.
+    """
+    with_day = current.withColumn("day", F.to_date(review_time()))
+    (
+        with_day.repartition("app_id", "day")
+        .write.mode("overwrite")
+        .option("partitionOverwriteMode", "dynamic")
+        .option("maxRecordsPerFile", max_rows_per_file)
+        .partitionBy("app_id", "day")
+        .parquet(target)
+    )
+
+
+def read_partitioned_reviews(spark: SparkSession, target: str) -> DataFrame:
+    schema = T.StructType(
+        [T.StructField(c, T.IntegerType() if c in NUMERIC_REVIEW_COLUMNS else T.StringType())
+         for c in REVIEW_COLUMNS]
+        + [T.StructField("day", T.DateType())]
+    )
+    return spark.read.schema(schema).parquet(target).select(*REVIEW_COLUMNS, "day")
+
+
 # ---------------------------------------------------------------------------
 # jobs over a folder of tables
 
@@ -163,6 +190,14 @@ def duplicate_review_texts_job(spark: SparkSession, root: str) -> DataFrame:
     return duplicate_review_texts(Tables(spark, root).app_review)
 
 
+def reviews_partitioned_export_job(spark: SparkSession, root: str) -> DataFrame:
+    from marquee.session import fresh_dir
+
+    target = fresh_dir(spark, "reviews-by-app-day")
+    export_partitioned_reviews(current_reviews(Tables(spark, root)), target)
+    return read_partitioned_reviews(spark, target)
+
+
 # ---------------------------------------------------------------------------
 # Reference SQL (DuckDB) stating what each query returns, used by the tests.
 

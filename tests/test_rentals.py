@@ -27,6 +27,7 @@ CASES = [
     ("film_next_rental_pairs", rentals.FILM_NEXT_RENTAL_PAIRS_SQL),
     ("payment_reconciliation", rentals.PAYMENT_RECONCILIATION_SQL),
     ("rental_integrity_check", rentals.RENTAL_INTEGRITY_CHECK_SQL),
+    ("city_namesake_conflicts", rentals.CITY_NAMESAKE_CONFLICTS_SQL),
 ]
 
 

@@ -70,3 +70,20 @@ def test_scrub_rule(spark):
     assert got == ["café 1!", "a_b\\c-d", "hi", "ok", "tab\there\n"]
     twice = [r[0] for r in df.select(scrub(scrub(F.col("s")))).collect()]
     assert twice == got
+
+
+def test_partitioned_export_replaces_only_touched_partitions(spark, tmp_path):
+    from pyspark.sql import functions as F
+
+    root = data_root("odd")
+    current = reviews.dedupe_reviews_job(spark, root)
+    target = str(tmp_path / "by_day")
+    reviews.export_partitioned_reviews(current, target)
+    back = reviews.read_partitioned_reviews(spark, target)
+    expected = current.withColumn("day", F.to_date(reviews.review_time()))
+    assert back.exceptAll(expected).count() == 0 and expected.exceptAll(back).count() == 0
+    one_app = current.select("app_id").where("app_id IS NOT NULL").first()[0]
+    subset = current.where(F.col("app_id") == one_app)
+    reviews.export_partitioned_reviews(subset, target)
+    again = reviews.read_partitioned_reviews(spark, target)
+    assert again.exceptAll(expected).count() == 0 and expected.exceptAll(again).count() == 0
