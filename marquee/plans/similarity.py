@@ -25,24 +25,40 @@ from marquee.sources.tables import Tables
 
 
 def shingles(text: Column, n: int) -> Column:
-    """Distinct n-word shingles of a text (null when it has fewer than n words)."""
+    """Distinct n-word shingles of a text (null when it has fewer than n words).
+
+    The n shifted word lists are zipped and each zipped entry joined with blanks; the
+    lambda reads only its own entry, so the text is tokenised once per row rather than
+    once per shingle.
+    """
     w = words(text)
     count = F.size(w)
-    grams = F.transform(F.sequence(F.lit(0), count - n), lambda i: F.concat_ws(" ", F.slice(w, i + 1, n)))
+    shifted = [F.slice(w, j + 1, F.greatest(count - n + 1, F.lit(1))).alias(f"w{j}") for j in range(n)]
+    grams = F.transform(F.arrays_zip(*shifted), lambda z: F.concat_ws(" ", *[z[f"w{j}"] for j in range(n)]))
     return F.when(count >= n, F.array_distinct(grams))
 
 
-def minhash_bands(sh: Column, bands: int, rows: int) -> Column:
-    """Array of (band, key) structs: the hash of each band of the MinHash signature."""
-    signature = F.transform(
-        F.sequence(F.lit(0), F.lit(bands * rows - 1)),
-        lambda i: F.array_min(F.transform(sh, lambda s: F.xxhash64(i, s))),
+def minhash_band_keys(sets: DataFrame, id_col: str, bands: int, rows: int) -> DataFrame:
+    """(id, band, key) rows: the hash of each band of every set's MinHash signature.
+
+    Shingles are exploded to one row each and hashed once; the ``bands x rows`` hash
+    functions are ``xxhash64(i, h)`` over that hash, and the signature is a grouped
+    ``min`` per hash function. All of it is code-generated aggregation, combined
+    map-side before the shuffle.
+    """
+    hashes = sets.select(id_col, F.explode("sh").alias("s")).select(id_col, F.xxhash64("s").alias("h"))
+    signature = hashes.groupBy(id_col).agg(
+        *[F.min(F.xxhash64(F.lit(i), F.col("h"))).alias(f"m{i}") for i in range(bands * rows)]
     )
-    return F.transform(
-        F.sequence(F.lit(0), F.lit(bands - 1)),
-        lambda b: F.struct(
-            b.alias("band"), F.xxhash64(b, F.slice(signature, b * rows + 1, rows)).alias("key")
-        ),
+    band_keys = F.array(*[
+        F.struct(
+            F.lit(b).alias("band"),
+            F.xxhash64(F.lit(b), *[F.col(f"m{b * rows + j}") for j in range(rows)]).alias("key"),
+        )
+        for b in range(bands)
+    ])
+    return signature.select(id_col, F.explode(band_keys).alias("bk")).select(
+        id_col, F.col("bk.band").alias("band"), F.col("bk.key").alias("key")
     )
 
 
@@ -60,8 +76,7 @@ def near_duplicate_pairs(docs: DataFrame, id_col: str, text_col: str, n: int, th
     reps = sets.groupBy("sh").agg(F.min("id").alias("rep"))
     members = sets.join(reps, "sh").select("id", "rep")
 
-    banded = reps.select("rep", "sh", F.explode(minhash_bands(F.col("sh"), bands, rows)).alias("bk"))
-    keys = banded.select("rep", F.col("bk.band").alias("band"), F.col("bk.key").alias("key"))
+    keys = minhash_band_keys(reps, "rep", bands, rows)
     candidates = (
         keys.alias("x").join(keys.alias("y"), ["band", "key"])
         .where(F.col("x.rep") < F.col("y.rep"))
