@@ -43,3 +43,12 @@ def words(text: Column) -> Column:
 def normalized(text: Column) -> Column:
     """Text without surrounding white space, lower-cased."""
     return F.lower(F.regexp_replace(text, r"(?U)^\s+|\s+$", ""))
+
+
+# Words, plus every single symbol character (emoji and other pictographs) as its own token.
+TOKEN_PATTERN = r"[\p{L}\p{M}\p{N}]+|[^\p{L}\p{M}\p{N}\p{Z}\s\p{P}]"
+
+
+def tokens(text: Column) -> Column:
+    """Lower-cased words and symbol characters of a text, for text models."""
+    return F.regexp_extract_all(F.lower(text), F.lit(TOKEN_PATTERN), 0)
