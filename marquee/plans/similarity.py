@@ -21,6 +21,7 @@ from pyspark.sql import functions as F
 from marquee.functions.text import words
 from marquee.plans.catalogue import current_apps
 from marquee.plans.reviews import current_reviews
+from marquee.session import checkpoint_root
 from marquee.sources.tables import Tables
 
 
@@ -72,6 +73,10 @@ def near_duplicate_pairs(docs: DataFrame, id_col: str, text_col: str, n: int, th
     sets = docs.select(F.col(id_col).alias("id"), shingles(F.col(text_col), n).alias("sh")).where(
         F.col("sh").isNotNull()
     ).withColumn("sh", F.array_sort("sh"))
+    # The sets feed four branches below; checkpointing them (to the session's
+    # checkpoint folder) tokenises every text once.
+    checkpoint_root(docs.sparkSession)
+    sets = sets.checkpoint()
     # one representative (smallest id) per identical shingle set
     reps = sets.groupBy("sh").agg(F.min("id").alias("rep"))
     members = sets.join(reps, "sh").select("id", "rep")
