@@ -322,7 +322,7 @@ def app_master_upsert_job(spark: SparkSession, root: str) -> DataFrame:
 
 
 # ---------------------------------------------------------------------------
-# Reference SQL (DuckDB) stating what each query returns, used by the tests.
+# DuckDB statements of what each query returns, used by the tests.
 
 _RT = """CASE
   WHEN regexp_full_match({c}, '\\d{{4}}-\\d{{2}}-\\d{{2}}T\\d{{2}}:\\d{{2}}:\\d{{2}}Z') THEN try_strptime({c}, '%Y-%m-%dT%H:%M:%SZ')

@@ -699,7 +699,7 @@ def heavy_hitter_customers_approx_job(spark: SparkSession, root: str) -> DataFra
 
 
 # ---------------------------------------------------------------------------
-# Reference SQL (DuckDB) stating what each query returns, used by the tests.
+# DuckDB statements of what each query returns, used by the tests.
 
 _US = "date_diff('microsecond', {a}, {b})"
 _SECS = "CAST(sign({x}) * (abs({x}) // 1000000) AS BIGINT)"

@@ -404,7 +404,7 @@ def top_category_by_city_group_job(spark: SparkSession, root: str) -> DataFrame:
 
 
 # ---------------------------------------------------------------------------
-# Reference SQL (DuckDB) stating what each report returns, used by the tests.
+# DuckDB statements of what each report returns, used by the tests.
 
 FILMS_PER_CATEGORY_SQL = """
 SELECT c.name, count(*) AS amount

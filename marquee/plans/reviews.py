@@ -199,7 +199,7 @@ def reviews_partitioned_export_job(spark: SparkSession, root: str) -> DataFrame:
 
 
 # ---------------------------------------------------------------------------
-# Reference SQL (DuckDB) stating what each query returns, used by the tests.
+# DuckDB statements of what each query returns, used by the tests.
 
 _TIME = """CASE
   WHEN regexp_full_match({c}, '\\d{{4}}-\\d{{2}}-\\d{{2}} \\d{{2}}:\\d{{2}}:\\d{{2}}') THEN try_strptime({c}, '%Y-%m-%d %H:%M:%S')

@@ -18,7 +18,7 @@ CASES = [
 
 @pytest.mark.parametrize("scale", ["sf0.01", "odd"])
 @pytest.mark.parametrize("name,sql", CASES, ids=[c[0] for c in CASES])
-def test_matches_reference_sql(spark, name, sql, scale):
+def test_matches_duckdb_sql(spark, name, sql, scale):
     root = data_root(scale)
     df = getattr(catalogue, name + "_job")(spark, root)
     assert_same_rows(df, sql, root)

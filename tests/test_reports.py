@@ -21,7 +21,7 @@ CASES = [
 
 @pytest.mark.parametrize("scale", ["sf0.01", "odd"])
 @pytest.mark.parametrize("job,sql", CASES, ids=[c[0] for c in CASES])
-def test_report_matches_reference_sql(spark, job, sql, scale):
+def test_report_matches_duckdb_sql(spark, job, sql, scale):
     root = data_root(scale)
     df = getattr(reports, job)(spark, root)
     assert_same_rows(df, sql, root)

@@ -1,4 +1,4 @@
-"""Helpers shared by the tests: locating test tables, DuckDB reference runs, comparison."""
+"""Helpers shared by the tests: locating test tables, DuckDB runs of the expected-result SQL, comparison."""
 
 from __future__ import annotations
 
