@@ -15,6 +15,7 @@ from pyspark.sql import types as T
 from marquee.functions.time import parse_text_time
 from marquee.operators.positions import parquet_input_order, with_source_row
 from marquee.operators.ranking import rank_within
+from marquee.session import checkpoint_root
 from marquee.sources.tables import Tables
 
 # The export's 19 columns, in order.
@@ -180,13 +181,44 @@ def app_catalogue_history(apps: DataFrame, input_order: Column) -> DataFrame:
     Versions are ordered like ``master_rows`` (release time, ratings, first input
     position); the last one is current and equals the master row.
     """
-    distinct = apps.groupBy(*APP_COLUMNS).agg(F.min(input_order).alias("_first"))
+    distinct = apps.groupBy(*APP_COLUMNS).agg(F.min(input_order).alias(HISTORY_ORDER))
+    return history_versions(distinct)
+
+
+HISTORY_ORDER = "_first"
+
+
+def merge_into_history(spark: SparkSession, apps: DataFrame, input_order: Column, history_path: str) -> DataFrame:
+    """Merges catalogue rows into the history table at ``history_path``.
+
+    The table keeps every distinct row of each _ID with its first input position
+    (stored rows count as earlier than any new input). A changed row for an _ID adds a
+    version and closes the previous current one; _IDs without new rows keep their
+    versions. The merged table is checkpointed before the folder is replaced.
+    Returns the history view (``app_catalogue_history`` columns).
+    """
+    checkpoint_root(spark)
+    order = F.struct(F.lit(1).alias("src"), input_order.alias("pos"))
+    incoming = apps.select(*APP_COLUMNS, order.alias(HISTORY_ORDER))
+    try:
+        stored = spark.read.parquet(history_path)
+        stored.limit(1).count()
+        rows = stored.unionByName(incoming)
+    except Exception:  # no history table yet
+        rows = incoming
+    merged = rows.groupBy(*APP_COLUMNS).agg(F.min(HISTORY_ORDER).alias(HISTORY_ORDER)).checkpoint(eager=True)
+    merged.write.mode("overwrite").parquet(history_path)
+    return history_versions(spark.read.parquet(history_path))
+
+
+def history_versions(distinct_rows: DataFrame) -> DataFrame:
+    """Version numbers and validity periods over distinct rows carrying their first position."""
     w = Window.partitionBy("_ID").orderBy(
         release_time("Current_Version_Release_Date").asc_nulls_first(),
         F.col("Total_Number_of_Ratings").asc_nulls_first(),
-        F.col("_first"),
+        F.col(HISTORY_ORDER),
     )
-    versioned = distinct.select(
+    versioned = distinct_rows.select(
         "*",
         F.row_number().over(w).alias("version_no"),
         release_time("Current_Version_Release_Date").alias("valid_from"),
@@ -301,8 +333,6 @@ def merge_into_master(spark: SparkSession, apps: DataFrame, input_order: Column,
     are checkpointed to the session's checkpoint folder before the master folder is
     overwritten, so the write never reads the files it replaces.
     """
-    from marquee.session import checkpoint_root
-
     checkpoint_root(spark)
     try:
         existing = spark.read.schema(APP_SCHEMA).parquet(master_path)

@@ -62,3 +62,24 @@ def test_history_current_rows_equal_master(spark):
         "_ID", "Total_Number_of_Ratings", "Current_Version_Release_Date")
     assert sorted(map(tuple, cur.collect()), key=str) == sorted(map(tuple, master.collect()), key=str)
     assert hist.where("valid_to IS NULL AND NOT is_current AND valid_from IS NOT NULL").count() == 0
+
+
+def test_history_merge_adds_versions_and_closes_current(spark, tmp_path):
+    from pyspark.sql import functions as F
+
+    from marquee.operators.positions import parquet_input_order
+    from marquee.sources.tables import Tables
+
+    apps = Tables(spark, data_root("odd")).app_catalogue
+    order = parquet_input_order(apps)
+    target = str(tmp_path / "history")
+    full = sorted(map(tuple, catalogue.app_catalogue_history(apps, order).collect()), key=repr)
+    # load in two parts: the merged history equals the history of everything
+    first, second = apps.randomSplit([0.6, 0.4], seed=3)
+    catalogue.merge_into_history(spark, first, parquet_input_order(first), target)
+    merged = catalogue.merge_into_history(spark, second, parquet_input_order(second), target)
+    assert merged.count() == len(full)
+    assert merged.where("is_current").count() == apps.select("_ID").distinct().count()
+    again = catalogue.merge_into_history(spark, apps, order, target)
+    assert again.count() == len(full)
+    assert again.where(F.col("valid_to").isNull() & ~F.col("is_current") & F.col("valid_from").isNotNull()).count() == 0
