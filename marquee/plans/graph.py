@@ -9,7 +9,7 @@ are linked exactly when they are two hops apart through a film, so
 * connected components of actors are the components of the bipartite graph, and
 * the co-star distance between actors is half their bipartite distance.
 
-Both run as iterative Spark jobs (label propagation and breadth-first search) whose
+Both run as iterative Spark jobs (star contraction and breadth-first search) whose
 per-step work is a join and an aggregate over film_actor. The loop on the driver only
 decides when to stop; each step's state is checkpointed to the session's
 checkpoint folder so lineage stays short and lost executors recompute little.
@@ -20,6 +20,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from marquee.operators.components import connected_components
 from marquee.session import checkpoint_root
 from marquee.sources.tables import Tables
 
@@ -33,34 +34,20 @@ def actor_film_edges(actor: DataFrame, film_actor: DataFrame) -> DataFrame:
     )
 
 
-def actor_costar_components(spark: SparkSession, actor: DataFrame, film_actor: DataFrame,
-                            max_steps: int = 10_000) -> DataFrame:
+def actor_costar_components(actor: DataFrame, film_actor: DataFrame) -> DataFrame:
     """Component id (smallest actor_id of the component) of every actor.
 
-    Min-label propagation on the bipartite graph: each film takes the smallest label
-    of its actors, each actor the smallest label of its films and itself, until no
-    label changes. Actors without links keep their own id.
+    Actors sort before films in the bipartite graph, so the smallest node of a component
+    is its smallest actor. Actors without links keep their own id.
     """
-    checkpoint_root(spark)
-    edges = actor_film_edges(actor, film_actor).checkpoint()
-    labels = actor.select("actor_id", F.col("actor_id").alias("label"))
-    step = 0
-    while step < max_steps:
-        step += 1
-        film_label = edges.join(labels, "actor_id").groupBy("film_id").agg(F.min("label").alias("fl"))
-        offered = edges.join(film_label, "film_id").groupBy("actor_id").agg(F.min("fl").alias("offer"))
-        updated = labels.join(offered, "actor_id", "left").select(
-            "actor_id",
-            F.least(F.col("label"), F.coalesce(F.col("offer"), F.col("label"))).alias("label"),
-            (F.col("offer") < F.col("label")).alias("changed"),
-        )
-        # the new labels feed both the stop test and the next step
-        updated = updated.checkpoint()
-        changed = updated.where(F.col("changed")).limit(1).count()
-        labels = updated.select("actor_id", "label")
-        if changed == 0:
-            break
-    return labels.select("actor_id", F.col("label").alias("component_id"))
+    node = lambda kind, column: F.struct(F.lit(kind).alias("kind"), F.col(column).cast("long").alias("id"))
+    links = actor_film_edges(actor, film_actor).select(node(0, "actor_id").alias("a"), node(1, "film_id").alias("b"))
+    groups = connected_components(links).where("node.kind = 0").select(
+        F.col("node.id").alias("actor_id"), F.col("component.id").alias("component_id")
+    )
+    return actor.select("actor_id").join(groups, "actor_id", "left").select(
+        "actor_id", F.coalesce("component_id", "actor_id").alias("component_id")
+    )
 
 
 def most_cast_actor(actor: DataFrame, film_actor: DataFrame) -> DataFrame:
@@ -72,8 +59,7 @@ def most_cast_actor(actor: DataFrame, film_actor: DataFrame) -> DataFrame:
 
 
 def actor_degrees_of_separation(spark: SparkSession, actor: DataFrame, film_actor: DataFrame,
-                                source: DataFrame | None = None, checkpoint_every: int = 3,
-                                max_steps: int = 10_000) -> DataFrame:
+                                source: DataFrame | None = None, checkpoint_every: int = 3) -> DataFrame:
     """Fewest co-star links from the source actor to every reachable actor.
 
     ``source`` is a one-row frame holding ``actor_id``; by default the actor with the
@@ -87,7 +73,7 @@ def actor_degrees_of_separation(spark: SparkSession, actor: DataFrame, film_acto
     reached = start.select("actor_id", F.lit(0).alias("hops")).checkpoint()
     frontier = reached
     hops = 0
-    while hops < max_steps:
+    while True:
         hops += 1
         films = frontier.join(edges, "actor_id").select("film_id").distinct()
         nxt = (
@@ -111,7 +97,7 @@ def actor_degrees_of_separation(spark: SparkSession, actor: DataFrame, film_acto
 
 def actor_costar_components_job(spark: SparkSession, root: str) -> DataFrame:
     t = Tables(spark, root)
-    return actor_costar_components(spark, t.actor, t.film_actor)
+    return actor_costar_components(t.actor, t.film_actor)
 
 
 def actor_degrees_of_separation_job(spark: SparkSession, root: str) -> DataFrame:

@@ -2,10 +2,11 @@
 
 from __future__ import annotations
 
-import os
+import re
+import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 # Settings the jobs are tuned for: adaptive execution re-plans joins from runtime
 # sizes (broadcasting only sides that turned out small) and splits skewed shuffle
@@ -32,21 +33,33 @@ def build_session(app_name: str = "marquee", master: str | None = None, **conf:
 def checkpoint_root(spark: SparkSession) -> str:
     """The shared folder named by ``spark.checkpoint.dir``.
 
-    On a cluster this must be storage every executor can reach. Jobs that need to cut
-    lineage, keep stream state or write intermediate tables work below it. When the
-    session names no checkpoint folder, a folder inside the SQL warehouse (the shared
-    location of managed tables) is used and registered as the checkpoint folder.
+    On a cluster this must be storage that every executor can reach, so a session without
+    it is an error there. A local session gets a temporary folder of its own. Jobs that cut
+    lineage, keep stream state or write intermediate tables work below this folder.
     """
     root = spark.conf.get("spark.checkpoint.dir", None)
     if not root:
         jdir = spark.sparkContext._jsc.sc().getCheckpointDir()
         root = jdir.get() if jdir.isDefined() else None
     if not root:
-        root = spark.conf.get("spark.sql.warehouse.dir").rstrip("/") + "/_checkpoints"
-    spark.sparkContext.setCheckpointDir(root)
+        if not re.fullmatch(r"local(\[[^-]*\])?", spark.sparkContext.master):
+            raise ValueError("set spark.checkpoint.dir to a folder that all executors share")
+        root = tempfile.mkdtemp(prefix="marquee-")
+        spark.sparkContext.setCheckpointDir(root)
     return root
 
 
 def fresh_dir(spark: SparkSession, purpose: str) -> str:
     """A new, unused folder below the checkpoint root for one run of one job."""
-    return os.path.join(checkpoint_root(spark), f"{purpose}-{uuid.uuid4().hex}")
+    return f"{checkpoint_root(spark).rstrip('/')}/{purpose}-{uuid.uuid4().hex}"
+
+
+def stored(df: DataFrame, purpose: str) -> DataFrame:
+    """``df`` written once as a table in the shared folder and read back.
+
+    Cuts the lineage: later steps reread the table instead of repeating the work, also
+    after an executor is lost.
+    """
+    path = fresh_dir(df.sparkSession, purpose)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)

@@ -37,7 +37,7 @@ def test_components(spark):
     for scale in ("sf0.01", "odd"):
         actors, nbrs = _python_graph(spark, scale)
         t = Tables(spark, data_root(scale))
-        got = dict(graph.actor_costar_components(spark, t.actor, t.film_actor).collect())
+        got = dict(graph.actor_costar_components(t.actor, t.film_actor).collect())
         assert set(got) == actors
         for a in actors:
             assert got[a] == min(_bfs(nbrs, a)), a
