@@ -23,6 +23,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, functions as F
 
+from marquee.llm.grouped import whole_groups
 from marquee.llm.suffixes import HashedBytes, repeated_starts, spread
 from marquee.session import stored
 
@@ -104,21 +105,8 @@ def _compared(slices: DataFrame, length: int) -> DataFrame:
     """
 
     def per_batch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        waiting, size = [], 0
-        for batch in batches:
-            waiting.append(batch)
-            size += batch.nbytes
-            if size >= 1 << 22:
-                rows = pa.Table.from_batches(waiting).combine_chunks()
-                group = _groups(rows)
-                full = int(np.searchsorted(group, group[-1])) if len(group) else 0  # the last group may go on
-                if full:
-                    yield from judged(rows.slice(0, full), group[:full])
-                rest = rows.slice(full)
-                waiting, size = rest.to_batches(), rest.nbytes if full else 0
-        if waiting:
-            rows = pa.Table.from_batches(waiting).combine_chunks()
-            yield from judged(rows, _groups(rows))
+        for rows, group in whole_groups(batches, ["key", "part"]):
+            yield from judged(rows, group)
 
     def judged(rows: pa.Table, group: np.ndarray) -> Iterator[pa.RecordBatch]:
         pieces = rows["bytes"].to_pylist()
@@ -141,11 +129,6 @@ def _compared(slices: DataFrame, length: int) -> DataFrame:
     return slices.mapInArrow(per_batch, f"id {slices.schema['id'].dataType.simpleString()}, print bigint, first int, last int")
 
 
-def _groups(rows: pa.Table) -> np.ndarray:
-    key, part = rows["key"].to_numpy(), rows["part"].to_numpy()
-    return np.cumsum((np.diff(key, prepend=key[:1]) != 0) | (np.diff(part, prepend=part[:1]) != 0))
-
-
 def repeated_runs(texts: DataFrame, length: int = 200) -> DataFrame:
     """Runs ``(id, print, first, last)`` of positions whose next ``length`` bytes also begin elsewhere."""
     every = zones(texts, length)
