@@ -247,6 +247,25 @@ def tag(docs: DataFrame, tagger: ToxicSpanTagger, id_col: str = "doc_id", text_c
     return tagged.withColumnRenamed("id", id_col)
 
 
+def without_toxic(docs: DataFrame, tagger: ToxicSpanTagger, text_col: str = "text", least: float = 0.3) -> DataFrame:
+    """The rows of ``docs`` whose score is below ``least``, with all their columns."""
+
+    def per_batch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        known: dict[str, float] = {}
+        for batch in batches:
+            for start in range(0, len(batch), 2000):
+                part = batch.slice(start, 2000)
+                documents = [(t or "").split() for t in part.column(text_col).to_pylist()]
+                if len(known) > _MEMORY_WORDS:
+                    known.clear()
+                total = np.append(0, np.cumsum(tagger.probabilities(documents, known)))
+                ends = np.cumsum([len(d) for d in documents])
+                expected = total[ends] - total[np.append(0, ends[:-1])]
+                yield part.filter(pa.array(tagger.score(np.maximum(expected, 0)) < least))
+
+    return docs.mapInArrow(per_batch, docs.schema)
+
+
 def held_out(doc_id: Column) -> Column:
     """A fixed quarter of all documents, whose labels are never learned from."""
     return F.crc32(doc_id.cast("string").cast("binary")) % 4 == 2
