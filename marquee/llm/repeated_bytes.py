@@ -29,7 +29,7 @@ from marquee.session import stored
 
 _PIECE = 24
 _PLACES = np.uint64((1 << 20) - 1)
-_CHUNK = 1 << 19
+_CHUNK = 1 << 17
 _CROWD = 1000
 _ZONE = "key bigint, zone bigint, first int, more int, ahead int"
 
@@ -105,7 +105,7 @@ def _compared(slices: DataFrame, length: int) -> DataFrame:
     """
 
     def per_batch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for rows, group in whole_groups(batches, ["key", "part"]):
+        for rows, group in whole_groups(batches, ["key", "part"], least_bytes=1 << 20):
             yield from judged(rows, group)
 
     def judged(rows: pa.Table, group: np.ndarray) -> Iterator[pa.RecordBatch]:
@@ -176,7 +176,7 @@ def remove_repeated_bytes(docs: DataFrame, id_col: str = "doc_id", text_col: str
     runs = repeated_runs(texts, length).distinct().groupBy("id", "print").agg(F.collect_list(F.struct("first", "last")).alias("runs"))
 
     def per_batch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in (b.slice(i, 500) for b in batches for i in range(0, len(b), 500)):
             kept, spans = [], []
             for text, run in zip(batch.column(1), batch.column(2)):
                 text, gaps = text.as_py(), []
