@@ -6,9 +6,9 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 # Accepted text forms of a time, as regular expressions with six or three groups.
-SPACE_FORM = r"^(\d{4})-(\d{2})-(\d{2}) (\d{2}):(\d{2}):(\d{2})$"
-ISO_UTC_FORM = r"^(\d{4})-(\d{2})-(\d{2})T(\d{2}):(\d{2}):(\d{2})Z$"
-DATE_FORM = r"^(\d{4})-(\d{2})-(\d{2})$"
+SPACE_FORM = r"\A(\d{4})-(\d{2})-(\d{2}) (\d{2}):(\d{2}):([0-5]\d)\z"
+ISO_UTC_FORM = r"\A(\d{4})-(\d{2})-(\d{2})T(\d{2}):(\d{2}):([0-5]\d)Z\z"
+DATE_FORM = r"\A(\d{4})-(\d{2})-(\d{2})\z"
 
 
 def _from_groups(text: Column, pattern: str, with_time: bool) -> Column:

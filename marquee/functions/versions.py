@@ -46,7 +46,7 @@ def version_pieces(version: Column) -> Column:
 def version_parts(version: Column) -> Column:
     """ARRAY<BIGINT> of the version's parts, or null when the version is invalid."""
     pieces = version_pieces(version)
-    valid = F.forall(pieces, lambda p: p.rlike("^[0-9]+$") & p.try_cast("bigint").isNotNull())
+    valid = F.forall(pieces, lambda p: p.rlike(r"\A[0-9]+\z") & p.try_cast("bigint").isNotNull())
     return F.when(valid, F.transform(pieces, lambda p: p.try_cast("bigint")))
 
 

@@ -8,6 +8,8 @@ shuffle. Analytics run on those current rows.
 
 from __future__ import annotations
 
+import logging
+
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -15,7 +17,8 @@ from pyspark.sql import types as T
 from marquee.functions.time import parse_text_time
 from marquee.operators.positions import parquet_input_order, with_source_row
 from marquee.operators.ranking import rank_within
-from marquee.session import checkpoint_root
+from marquee.session import fresh_dir, stored
+from marquee.sources.generations import latest_generation, write_generation
 from marquee.sources.tables import Tables
 
 # The export's 19 columns, in order.
@@ -194,21 +197,16 @@ def merge_into_history(spark: SparkSession, apps: DataFrame, input_order: Column
     The table keeps every distinct row of each _ID with its first input position
     (stored rows count as earlier than any new input). A changed row for an _ID adds a
     version and closes the previous current one; _IDs without new rows keep their
-    versions. The merged table is checkpointed before the folder is replaced.
+    versions. The merged table becomes the current one only when completely written.
     Returns the history view (``app_catalogue_history`` columns).
     """
-    checkpoint_root(spark)
-    order = F.struct(F.lit(1).alias("src"), input_order.alias("pos"))
-    incoming = apps.select(*APP_COLUMNS, order.alias(HISTORY_ORDER))
-    try:
-        stored = spark.read.parquet(history_path)
-        stored.limit(1).count()
-        rows = stored.unionByName(incoming)
-    except Exception:  # no history table yet
-        rows = incoming
-    merged = rows.groupBy(*APP_COLUMNS).agg(F.min(HISTORY_ORDER).alias(HISTORY_ORDER)).checkpoint(eager=True)
-    merged.write.mode("overwrite").parquet(history_path)
-    return history_versions(spark.read.parquet(history_path))
+    loads, stored_rows = latest_generation(spark, history_path)
+    order = F.struct(F.lit(loads + 1).alias("load"), input_order.alias("pos"))
+    rows = apps.select(*APP_COLUMNS, order.alias(HISTORY_ORDER))
+    if stored_rows:
+        rows = spark.read.parquet(stored_rows).unionByName(rows)
+    merged = rows.groupBy(*APP_COLUMNS).agg(F.min(HISTORY_ORDER).alias(HISTORY_ORDER))
+    return history_versions(spark.read.parquet(write_generation(merged, history_path)))
 
 
 def history_versions(distinct_rows: DataFrame) -> DataFrame:
@@ -240,7 +238,7 @@ def history_versions(distinct_rows: DataFrame) -> DataFrame:
 
 def quarantine_reason() -> Column:
     """The first failing check of a catalogue row, or null when the row is good."""
-    bad_id = F.col("_ID").isNull() | ~F.col("_ID").rlike("^[0-9a-f]{24}$")
+    bad_id = F.col("_ID").isNull() | ~F.col("_ID").rlike(r"\A[0-9a-f]{24}\z")
     bad_date = F.lit(False)
     for c in ("Original_Release_Date", "Current_Version_Release_Date"):
         bad_date = bad_date | (F.col(c).isNotNull() & release_time(c).isNull())
@@ -265,24 +263,16 @@ def validate_apps(apps_with_row: DataFrame) -> DataFrame:
 def app_load_quarantine(spark: SparkSession, apps: DataFrame, raw_path: str, quarantine_path: str) -> dict:
     """Appends good rows to raw and bad rows with their reason to quarantine.
 
-    Rows are validated once and the result is written to the quarantine folder
-    first; raw then receives the good rows. Returns loaded and quarantined counts.
+    Rows are validated once and kept in the shared folder, so both tables come from the same
+    verdicts. Returns loaded and quarantined counts.
     """
-    checked = validate_apps(with_source_row(apps)).cache()
-    try:
-        checked.where(F.col("reason").isNotNull()).select("source_row", "_ID", "reason").write.mode(
-            "append"
-        ).parquet(quarantine_path)
-        checked.where(F.col("reason").isNull()).select(*APP_COLUMNS).write.mode("append").option(
-            "maxRecordsPerFile", 16_000
-        ).parquet(raw_path)
-        counts = checked.agg(
-            F.count_if(F.col("reason").isNull()).alias("loaded"),
-            F.count_if(F.col("reason").isNotNull()).alias("quarantined"),
-        ).first()
-    finally:
-        checked.unpersist()
-    return {"loaded": counts["loaded"], "quarantined": counts["quarantined"]}
+    checked = stored(validate_apps(with_source_row(apps)), "validated-apps")
+    bad = checked.where(F.col("reason").isNotNull()).select("source_row", "_ID", "reason")
+    bad.write.mode("append").parquet(quarantine_path)
+    good = checked.where(F.col("reason").isNull()).select(*APP_COLUMNS)
+    good.write.mode("append").option("maxRecordsPerFile", 16_000).parquet(raw_path)
+    counts = checked.agg(F.count("reason").alias("quarantined"), F.count("*").alias("all")).first()
+    return {"loaded": counts["all"] - counts["quarantined"], "quarantined": counts["quarantined"]}
 
 
 # ---------------------------------------------------------------------------
@@ -319,34 +309,29 @@ def app_catalogue_history_job(spark: SparkSession, root: str) -> DataFrame:
 
 
 def app_load_quarantine_rows_job(spark: SparkSession, root: str) -> DataFrame:
-    """The quarantined rows of the catalogue export with their reasons."""
-    apps = Tables(spark, root).app_catalogue
-    return validate_apps(with_source_row(apps)).where(F.col("reason").isNotNull()).select(
-        "source_row", "_ID", "reason"
-    )
+    """Load the catalogue export into new raw and quarantine tables; returns the quarantine.
+
+    The numbers of loaded and quarantined rows are logged.
+    """
+    work = fresh_dir(spark, "app-load")
+    counts = app_load_quarantine(spark, Tables(spark, root).app_catalogue, f"{work}/raw", f"{work}/quarantine")
+    logging.getLogger(__name__).info("loaded %(loaded)d rows, quarantined %(quarantined)d", counts)
+    return spark.read.parquet(f"{work}/quarantine")
 
 
 def merge_into_master(spark: SparkSession, apps: DataFrame, input_order: Column, master_path: str) -> DataFrame:
     """Merges catalogue rows into the Parquet master table at ``master_path``.
 
-    New _IDs are inserted, changed ones replaced and the rest kept. The merged rows
-    are checkpointed to the session's checkpoint folder before the master folder is
-    overwritten, so the write never reads the files it replaces.
+    New _IDs are inserted, changed ones replaced and the rest kept. The merged table becomes
+    the current one only when completely written, and a master that can't be read stops the job.
     """
-    checkpoint_root(spark)
-    try:
-        existing = spark.read.schema(APP_SCHEMA).parquet(master_path)
-        existing.limit(1).count()
-    except Exception:  # no master table yet
-        existing = None
-    merged = master_rows(apps, input_order, existing).checkpoint(eager=True)
-    merged.write.mode("overwrite").parquet(master_path)
-    return spark.read.schema(APP_SCHEMA).parquet(master_path)
+    _, current = latest_generation(spark, master_path)
+    existing = spark.read.schema(APP_SCHEMA).parquet(current) if current else None
+    merged = master_rows(apps, input_order, existing)
+    return spark.read.schema(APP_SCHEMA).parquet(write_generation(merged, master_path))
 
 
 def app_master_upsert_job(spark: SparkSession, root: str) -> DataFrame:
-    from marquee.session import fresh_dir
-
     apps = Tables(spark, root).app_catalogue
     return merge_into_master(spark, apps, parquet_input_order(apps), fresh_dir(spark, "app-master"))
 

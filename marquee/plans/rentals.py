@@ -106,6 +106,40 @@ def monthly_revenue_by_store(payment: DataFrame, rental: DataFrame, inventory: D
     )
 
 
+def staff_revenue_by_month(payment: DataFrame, rental: DataFrame, inventory: DataFrame) -> DataFrame:
+    """Payment total and count per (staff member, store of the rented copy, calendar month).
+
+    Payments whose rental or copy is missing are kept under a null store, so the rows add up
+    to the whole payment table. Payments are joined by rental_id, which is unique in rental.
+    """
+    store = rental.select("rental_id", "inventory_id").join(inventory.select("inventory_id", "store_id"), "inventory_id")
+    return (
+        payment.select("rental_id", "staff_id", "amount", month_start("payment_date").alias("month"))
+        .join(store.select("rental_id", "store_id"), "rental_id", "left")
+        .groupBy("staff_id", "store_id", "month")
+        .agg(F.sum("amount").cast("decimal(15,2)").alias("revenue"), F.count(F.lit(1)).alias("payments"))
+    )
+
+
+def film_rating_mix_by_city(rental: DataFrame, renter: DataFrame, city: DataFrame, inventory: DataFrame,
+                            film: DataFrame) -> DataFrame:
+    """Rentals per city and film rating, and their share of the city's rentals.
+
+    Rentals are counted per renter and copy before they meet the other tables.
+    """
+    counts = rental.groupBy("customer_id", "inventory_id").agg(F.count(F.lit(1)).alias("n"))
+    per_rating = (
+        counts.join(inventory.select("inventory_id", "film_id"), "inventory_id")
+        .join(film.select("film_id", "rating"), "film_id")
+        .join(renter.select("customer_id", "city_id"), "customer_id")
+        .groupBy("city_id", "rating").agg(F.sum("n").alias("rentals"))
+    )
+    share = F.col("rentals") / F.sum("rentals").over(Window.partitionBy("city_id"))
+    return per_rating.join(city.select("city_id", "city"), "city_id").select(
+        "city_id", "city", "rating", "rentals", share.alias("share")
+    )
+
+
 def revenue_rollup_store_category_month(
     payment: DataFrame, rental: DataFrame, inventory: DataFrame, film_category: DataFrame,
     category: DataFrame,
@@ -594,6 +628,16 @@ def monthly_revenue_by_store_job(spark: SparkSession, root: str) -> DataFrame:
     return monthly_revenue_by_store(t.payment, t.rental, t.inventory)
 
 
+def staff_revenue_by_month_job(spark: SparkSession, root: str) -> DataFrame:
+    t = Tables(spark, root)
+    return staff_revenue_by_month(t.payment, t.rental, t.inventory)
+
+
+def film_rating_mix_by_city_job(spark: SparkSession, root: str) -> DataFrame:
+    t = Tables(spark, root)
+    return film_rating_mix_by_city(t.rental, t.renter, t.city, t.inventory, t.film)
+
+
 def revenue_rollup_store_category_month_job(spark: SparkSession, root: str) -> DataFrame:
     t = Tables(spark, root)
     return revenue_rollup_store_category_month(t.payment, t.rental, t.inventory, t.film_category, t.category)

@@ -444,31 +444,6 @@ JOIN payment p ON p.rental_id = r.rental_id
 GROUP BY c.name ORDER BY 2 DESC, 1 LIMIT 1
 """
 
-UNSTOCKED_FILMS_SQL = """
-SELECT f.title FROM film f LEFT JOIN inventory i USING (film_id)
-GROUP BY f.film_id, f.title HAVING count(i.inventory_id) = 0
-"""
-
-TOP_CHILDREN_ACTORS_SQL = """
-WITH tbl AS (
-  SELECT a.first_name, a.last_name, count(*) AS quantity
-  FROM category c JOIN film_category fc USING (category_id) JOIN film f USING (film_id)
-  JOIN film_actor fa USING (film_id) JOIN actor a USING (actor_id)
-  WHERE c.name = 'Children' GROUP BY 1, 2)
-SELECT * FROM tbl
-WHERE quantity IN (SELECT DISTINCT quantity FROM tbl ORDER BY 1 DESC LIMIT 3)
-"""
-
-TOP_CHILDREN_ACTORS_BY_ID_SQL = """
-WITH tbl AS (
-  SELECT a.actor_id, a.first_name, a.last_name, count(*) AS quantity
-  FROM category c JOIN film_category fc USING (category_id) JOIN film f USING (film_id)
-  JOIN film_actor fa USING (film_id) JOIN actor a USING (actor_id)
-  WHERE c.name = 'Children' GROUP BY 1, 2, 3)
-SELECT first_name, last_name, quantity FROM tbl
-WHERE quantity IN (SELECT DISTINCT quantity FROM tbl ORDER BY 1 DESC LIMIT 3)
-"""
-
 CITY_CUSTOMER_ACTIVITY_SQL = """
 SELECT ci.city, CAST(sum(r.active) AS BIGINT) AS active_quantity,
        count(*) FILTER (WHERE r.active = 0) AS inactive_quantity
@@ -482,22 +457,3 @@ SELECT DISTINCT ci.city, CAST(sum(r.active) AS BIGINT) AS active_quantity,
 FROM renter r JOIN city ci USING (city_id)
 GROUP BY ci.city_id, ci.city
 """
-
-TOP_CATEGORY_BY_CITY_GROUP_SQL = """
-WITH tbl AS (
-  SELECT cat.name AS category_name, r.return_date, r.rental_date, ci.city
-  FROM city ci JOIN renter re USING (city_id) JOIN rental r USING (customer_id)
-  JOIN inventory i USING (inventory_id) JOIN film f USING (film_id)
-  JOIN film_category fc USING (film_id) JOIN category cat USING (category_id)
-  WHERE r.return_date IS NOT NULL),
-g AS (
-  SELECT 1 AS grp, category_name, sum(date_diff('microsecond', rental_date, return_date)) AS us
-  FROM tbl WHERE city LIKE 'A%' OR city LIKE 'a%' GROUP BY 2
-  UNION ALL
-  SELECT 2, category_name, sum(date_diff('microsecond', rental_date, return_date))
-  FROM tbl WHERE city LIKE '%-%' GROUP BY 2),
-best AS (
-  SELECT *, row_number() OVER (PARTITION BY grp ORDER BY us DESC, category_name) AS rn FROM g)
-SELECT category_name, CAST(sign(us) * (abs(us) // 1000000) AS BIGINT) AS total_duration
-FROM best WHERE rn = 1 ORDER BY grp
-"""

@@ -18,6 +18,7 @@ from marquee.functions.text import MISSING_TOKENS, normalized, words
 from marquee.functions.time import parse_text_time
 from marquee.operators.positions import parquet_input_order
 from marquee.operators.ranking import rank_within
+from marquee.session import fresh_dir, stored
 from marquee.sources.tables import Tables
 
 REVIEW_COLUMNS = [
@@ -142,9 +143,12 @@ def export_partitioned_reviews(current: DataFrame, target: str, max_rows_per_fil
     Rows are shuffled by (app_id, day) so each partition folder is written by one task;
     a large app spreads over its days, and files are capped at ``max_rows_per_file``.
     """
-    with_day = current.withColumn("day", F.to_date(review_time()))
+    with_day = stored(current.withColumn("day", F.to_date(review_time())), "reviews-with-day")
+    # the work is in the folders, not the bytes, so their number decides on the number of tasks
+    folders = with_day.select("app_id", "day").distinct().count()
+    tasks = max(current.sparkSession.sparkContext.defaultParallelism, folders // 200)
     (
-        with_day.repartition("app_id", "day")
+        with_day.repartition(tasks, "app_id", "day")
         .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .option("maxRecordsPerFile", max_rows_per_file)
@@ -191,8 +195,6 @@ def duplicate_review_texts_job(spark: SparkSession, root: str) -> DataFrame:
 
 
 def reviews_partitioned_export_job(spark: SparkSession, root: str) -> DataFrame:
-    from marquee.session import fresh_dir
-
     target = fresh_dir(spark, "reviews-by-app-day")
     export_partitioned_reviews(current_reviews(Tables(spark, root)), target)
     return read_partitioned_reviews(spark, target)

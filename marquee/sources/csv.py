@@ -7,13 +7,15 @@ Options that matter for fidelity:
 * ``escape='"'`` -- quotes inside fields are doubled as in RFC 4180; backslashes are
   ordinary characters.
 * leading/trailing white space is kept on write (Spark trims it by default).
-* ``nullValue`` is a marker distinct from the empty string, so SQL NULL and ''
-  survive a round trip as themselves; an empty string is written as ``""``.
+* ``nullValue`` is a marker that no written text equals, because a text that begins with a
+  backslash gets a second one; so SQL NULL, '' and the marker's own text all survive a round
+  trip. An empty string is written as ``""``.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 # Written for SQL NULL; an unquoted empty field also reads as NULL.
@@ -22,19 +24,26 @@ NULL_MARKER = "\\N"
 _COMMON = {"header": "true", "quote": '"', "escape": '"', "nullValue": NULL_MARKER}
 
 
+def _on_texts(df: DataFrame, change) -> DataFrame:
+    texts = {f.name for f in df.schema if isinstance(f.dataType, T.StringType)}
+    return df.select(*[change(df[c]).alias(c) if c in texts else df[c] for c in df.columns])
+
+
 def read_csv(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
     """Reads CSV files with a header and quoted multi-line fields using ``schema``."""
-    return (
+    rows = (
         spark.read.schema(schema)
         .options(**_COMMON, multiLine="true", emptyValue="", mode="FAILFAST")
         .csv(path)
     )
+    return _on_texts(rows, lambda text: F.when(text.startswith("\\\\"), F.substr(text, F.lit(2))).otherwise(text))
 
 
 def write_csv(df: DataFrame, path: str) -> None:
     """Writes ``df`` as CSV files with a header, replacing earlier output at ``path``."""
     (
-        df.write.mode("overwrite")
+        _on_texts(df, lambda text: F.when(text.startswith("\\"), F.concat(F.lit("\\"), text)).otherwise(text))
+        .write.mode("overwrite")
         .options(
             **_COMMON,
             emptyValue='""',

@@ -3,6 +3,7 @@ import math
 import pytest
 
 from marquee.plans import rentals
+from marquee.sources.tables import Tables
 from tests.util import assert_same_rows, data_root, duck_rows
 
 CASES = [
@@ -107,3 +108,15 @@ def test_sequences_split_hot_key(spark):
             total += t % 7
             assert prev[(k, t)] == (ts[i - 1] if i else None)
             assert run[(k, t)] == total
+
+
+def test_staff_revenue_and_rating_mix_add_up(spark):
+    root = data_root("odd")
+    t = Tables(spark, root)
+    rows = rentals.staff_revenue_by_month_job(spark, root).collect()
+    amounts = [p.amount for p in t.payment.select("amount").collect()]
+    assert sum(r.revenue for r in rows) == sum(amounts) and sum(r.payments for r in rows) == len(amounts)
+    shares = {}
+    for r in rentals.film_rating_mix_by_city_job(spark, root).collect():
+        shares[r.city_id] = shares.get(r.city_id, 0) + r.share
+    assert shares and all(abs(s - 1) < 1e-9 for s in shares.values())
