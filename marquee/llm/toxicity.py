@@ -15,6 +15,7 @@ from collections import Counter
 from collections.abc import Iterator
 from dataclasses import dataclass
 from heapq import nsmallest
+from sys import intern
 from zlib import crc32
 
 import numpy as np
@@ -52,14 +53,20 @@ def telling_features(words: list[list[str]], toxic: np.ndarray) -> dict[str, int
     """Features whose documents are toxic more often than chance allows, numbered.
 
     Twice the log-likelihood ratio must exceed twice the logarithm of the number of features,
-    so that hardly any feature passes by luck however many there are.
+    so that hardly any feature passes by luck however many there are (counted here in each clean
+    document anew, which is never too few).
     """
-    counts = [Counter(), Counter()]
+    bad, clean, others = Counter(), Counter(), 0
     for document, label in zip(words, toxic):
-        counts[int(label)].update({f for word in set(document) for f in word_features(word)})
-    clean, bad = counts
+        if label:
+            bad.update({f for word in set(document) for f in word_features(word)})
+    for document, label in zip(words, toxic):
+        if not label:
+            features = {f for word in set(document) for f in word_features(word)}
+            clean.update(features & bad.keys())
+            others += len(features)
     share, found = toxic.mean(), {}
-    limit = 2 * np.log(max(2, len(set(clean) | set(bad))))
+    limit = 2 * np.log(max(2, len(bad) + others))
     for feature, n in bad.items():
         rate = n / (n + clean[feature])
         gain = n * np.log(rate / share) + (clean[feature] * np.log((1 - rate) / (1 - share)) if rate < 1 else 0)
@@ -130,6 +137,11 @@ class ToxicSpanTagger:
             at += len(words)
         return chain(scores, np.cumsum(lengths) - lengths, lengths, self.moves)[0]
 
+    def expected_words(self, documents: list[list[str]], known: dict[str, float]) -> np.ndarray:
+        """The expected number of toxic words of each document."""
+        owner = np.repeat(np.arange(len(documents)), [len(d) for d in documents])
+        return np.bincount(owner, self.probabilities(documents, known), minlength=len(documents))
+
     def score(self, expected: np.ndarray) -> np.ndarray:
         """Document scores from the expected numbers of toxic words."""
         slope, offset = self.calibration
@@ -138,7 +150,7 @@ class ToxicSpanTagger:
 
 def train(texts: list[str | None], labels: list[int], steps: int = 40) -> ToxicSpanTagger:
     """Fit the tagger to whole labelled documents; without both labels it scores all alike."""
-    documents = [(t or "").split() for t in texts]
+    documents = [[intern(w) for w in (t or "").split()] for t in texts]
     own = _without_copies(documents)
     documents, toxic = [documents[i] for i in own], np.array([labels[i] for i in own], dtype=float)
     neutral = ToxicSpanTagger({}, -12.0, np.zeros((2, 2)), (0.0, -5.0))
@@ -149,11 +161,14 @@ def train(texts: list[str | None], labels: list[int], steps: int = 40) -> ToxicS
         return neutral
 
     known: dict[str, list[int]] = {}
+    for word in {w for d in documents for w in d}:
+        known[word] = [features[f] for f in word_features(word) if f in features]
+    # toxic documents, and twice as many clean ones, first those whose words look toxic
+    clean = sorted(np.flatnonzero(toxic == 0).tolist(), key=lambda i: not any(known[w] for w in documents[i]))
+    chosen = [*np.flatnonzero(toxic).tolist(), *clean[:2 * int(toxic.sum())]]
     rows, columns, tags, lengths = [], [], [], []
     at = 0
-    for words, label in zip(documents, toxic):
-        for word in set(words).difference(known):
-            known[word] = [features[f] for f in word_features(word) if f in features]
+    for words, label in ((documents[i], toxic[i]) for i in chosen):
         for i, word in enumerate(words):
             if found := known[word]:
                 rows += [at + i] * len(found)
@@ -186,8 +201,8 @@ def train(texts: list[str | None], labels: list[int], steps: int = 40) -> ToxicS
         mean, square = 0.9 * mean + 0.1 * slope, 0.98 * square + 0.02 * slope**2
         values += 0.3 * (mean / (1 - 0.9**step)) / (np.sqrt(square / (1 - 0.98**step)) + 1e-9)
     tagger = ToxicSpanTagger({f: float(values[i]) for f, i in features.items()}, float(values[n]), values[n + 1:].reshape(2, 2), (1.0, 0.0))
-    expected = np.zeros(len(documents))
-    expected[[i for i, d in enumerate(documents) if d]] = np.add.reduceat(tagger.probabilities(documents, {}), begins)
+    scores: dict[str, float] = {}
+    expected = np.concatenate([tagger.expected_words(documents[i:i + 800], scores) for i in range(0, len(documents), 800)])
     tagger.calibration = _calibrate(np.log(expected + 1e-3), toxic)
     return tagger
 
@@ -202,7 +217,7 @@ def _calibrate(x: np.ndarray, labels: np.ndarray) -> tuple[float, float]:
     return float(fitted[0]), float(fitted[1])
 
 
-def train_on_documents(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", text_col: str = "text", label_col: str = "toxic", most_documents: int = 5000) -> ToxicSpanTagger:
+def train_on_documents(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", text_col: str = "text", label_col: str = "toxic", most_documents: int = 4000) -> ToxicSpanTagger:
     """Train on the whole texts of at most ``most_documents`` labelled documents.
 
     The bound keeps what the driver learns from at one size; the documents are picked by a
@@ -258,10 +273,7 @@ def without_toxic(docs: DataFrame, tagger: ToxicSpanTagger, text_col: str = "tex
                 documents = [(t or "").split() for t in part.column(text_col).to_pylist()]
                 if len(known) > _MEMORY_WORDS:
                     known.clear()
-                total = np.append(0, np.cumsum(tagger.probabilities(documents, known)))
-                ends = np.cumsum([len(d) for d in documents])
-                expected = total[ends] - total[np.append(0, ends[:-1])]
-                yield part.filter(pa.array(tagger.score(np.maximum(expected, 0)) < least))
+                yield part.filter(pa.array(tagger.score(tagger.expected_words(documents, known)) < least))
 
     return docs.mapInArrow(per_batch, docs.schema)
 
