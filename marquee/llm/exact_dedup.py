@@ -15,8 +15,11 @@ from pyspark.sql import Column, DataFrame, functions as F
 
 from marquee.session import fresh_dir, stored
 
-_PROVIDER = "spark.sql.streaming.stateStore.providerClass"
-_ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+#: State on disk; without preallocation, so that a store takes the space of its rows and not 4 MB at least.
+_STATE_STORE = {
+    "spark.sql.streaming.stateStore.providerClass": "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
+    "spark.sql.streaming.stateStore.rocksdb.allowFAllocate": "false",
+}
 #: Up to this many repeated digests are sent to every executor; more are joined by a shuffle.
 _BROADCAST_KEYS = 500_000
 
@@ -37,8 +40,9 @@ def remember(arrivals: str, schema, state: str) -> DataFrame:
     from pyspark.sql import SparkSession
 
     spark = SparkSession.getActiveSession()
-    before = spark.conf.get(_PROVIDER)
-    spark.conf.set(_PROVIDER, _ROCKSDB)
+    before = {name: spark.conf.get(name, None) for name in _STATE_STORE}
+    for name, value in _STATE_STORE.items():
+        spark.conf.set(name, value)
     try:
         order = F.struct((-F.col("chars")).alias("less"), F.col("id").isNull().alias("no_id"), "id", "row")
         kept = spark.readStream.schema(schema).parquet(arrivals).groupBy("key").agg(F.min(order).alias("best"), F.count("*").alias("copies"))
@@ -46,7 +50,8 @@ def remember(arrivals: str, schema, state: str) -> DataFrame:
         query = kept.writeStream.outputMode("update").foreachBatch(write).option("checkpointLocation", f"{state}/checkpoint").trigger(availableNow=True).start()
         query.awaitTermination()
     finally:
-        spark.conf.set(_PROVIDER, before)
+        for name, value in before.items():
+            spark.conf.unset(name) if value is None else spark.conf.set(name, value)
     seen = spark.read.parquet(f"{state}/keys")
     return seen.groupBy("key").agg(F.max_by("best", "batch").alias("best"), F.max("copies").alias("copies"))
 
