@@ -48,14 +48,14 @@ def clean_reviews(export: DataFrame, nulls: str = "drop") -> DataFrame:
 
     ``nulls="drop"`` drops every row with a missing value and types the numeric
     columns; ``nulls="fill"`` keeps every row and writes '-' for missing values, all
-    columns as text.
+    columns as text. Anything but a whole number in a numeric column stops the job.
     """
     if nulls == "drop":
         present = export.where(~F.greatest(*[is_missing(F.col(c)) for c in REVIEW_COLUMNS]))
         typed = present.select(
             "source_row",
             *[
-                F.col(c).try_cast("int").alias(c) if c in NUMERIC_REVIEW_COLUMNS else F.col(c)
+                F.col(c).cast("int").alias(c) if c in NUMERIC_REVIEW_COLUMNS else F.col(c)
                 for c in REVIEW_COLUMNS
             ],
         )
@@ -63,7 +63,7 @@ def clean_reviews(export: DataFrame, nulls: str = "drop") -> DataFrame:
         def filled(c: str):
             value = null_if_missing(F.col(c))
             if c in NUMERIC_REVIEW_COLUMNS:
-                value = value.try_cast("int").cast("string")
+                value = value.cast("int").cast("string")
             return F.coalesce(value, F.lit("-")).alias(c)
 
         typed = export.select("source_row", *[filled(c) for c in REVIEW_COLUMNS])

@@ -14,10 +14,12 @@ Options that matter for fidelity:
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from marquee.functions.text import null_if_missing
+
 # Written for SQL NULL; an unquoted empty field also reads as NULL.
 NULL_MARKER = "\\N"
 
@@ -39,6 +41,33 @@ def read_csv(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
     return _on_texts(rows, lambda text: F.when(text.startswith("\\\\"), F.substr(text, F.lit(2))).otherwise(text))
 
 
+def read_export(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
+    """Reads CSV files that other systems wrote, with ``schema``'s columns and types.
+
+    Empty fields and missing-value tokens are null in every column. A value that doesn't fit its
+    column's type stops the job, and so does a row with too few or too many fields. In files
+    whose lines end in CR LF, line breaks inside fields are read as LF.
+    """
+    as_text = T.StructType([T.StructField(f.name, T.StringType()) for f in schema])
+    rows = (
+        spark.read.schema(as_text)
+        .options(header="true", quote='"', escape='"', multiLine="true", enforceSchema="false", mode="FAILFAST")
+        .csv(path)
+    )
+    return rows.select(*[_typed(null_if_missing(F.col(f.name)), f).alias(f.name) for f in schema])
+
+
+def _typed(text: Column, field: T.StructField) -> Column:
+    if isinstance(field.dataType, T.StringType):
+        return text
+    value = text.try_cast(field.dataType)
+    fits = value.isNotNull()
+    if isinstance(field.dataType, T.DecimalType) and field.dataType.scale == 0:
+        fits &= text.rlike(r"^\s*[+-]?\d+(\.0*)?\s*\z")  # a cast alone would round fractions
+    wrong = F.raise_error(F.concat(F.lit(f"{field.name} does not hold {field.dataType.simpleString()}: "), text))
+    return F.when(text.isNull() | fits, value).otherwise(wrong.cast(field.dataType))
+
+
 def write_csv(df: DataFrame, path: str) -> None:
     """Writes ``df`` as CSV files with a header, replacing earlier output at ``path``."""
     (

@@ -34,9 +34,19 @@ def latest_generation(spark: SparkSession, table: str) -> tuple[int, str | None]
     return done, f"{table}/generation-{done}" if done else None
 
 
-def write_generation(df: DataFrame, table: str) -> str:
+def next_generation(spark: SparkSession, table: str) -> str:
+    """A new folder for the table's next generation, which counts once ``commit_generation`` marks it."""
+    return f"{table}/generation-{_committed(spark, table)[1] + 1}"
+
+
+def commit_generation(spark: SparkSession, path: str) -> None:
+    """Make the generation in ``path`` the current one; for those that aren't a single Spark write."""
+    mark = spark._jvm.org.apache.hadoop.fs.Path(f"{path}/_SUCCESS")
+    mark.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).create(mark).close()
+
+
+def write_generation(df: DataFrame, table: str, partition_by: list[str] | None = None) -> str:
     """Write ``df`` as the table's next generation; it may read the current one. Returns its folder."""
-    _, begun = _committed(df.sparkSession, table)
-    path = f"{table}/generation-{begun + 1}"
-    df.write.parquet(path)
+    path = next_generation(df.sparkSession, table)
+    df.write.parquet(path, partitionBy=partition_by)
     return path

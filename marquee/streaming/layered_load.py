@@ -6,16 +6,18 @@ stream. Each promotion keeps its own checkpoint, so a promotion takes exactly th
 rows added to the previous layer since it last ran: an idle run adds nothing and a
 run stopped at any step is completed by the next run without repeating rows.
 
-Layout below a load's root::
+Layout of one generation::
 
     raw/<batch id>/      one folder per appended export batch
+    _incoming/           batches being written; a complete one moves to raw
     stage/               streaming sink (with its _spark_metadata log)
     master/              streaming sink
     _checkpoints/stage   offsets of the raw -> stage promotion
     _checkpoints/master  offsets of the stage -> master promotion
 
-A full reload starts a new root (a new generation) rather than deleting files, so the
-data and the stream positions are always reset together.
+A full reload starts a new generation below the load's root rather than deleting files, so
+the data and the stream positions are always reset together. It becomes the current one when
+it is complete; later runs continue from the current generation.
 """
 
 from __future__ import annotations
@@ -26,6 +28,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from marquee.plans.catalogue import APP_COLUMNS, APP_SCHEMA
+from marquee.sources.csv import read_export
+from marquee.sources.generations import commit_generation, latest_generation, next_generation
 
 RAW_BATCH_ROWS = 16_000
 
@@ -62,20 +66,23 @@ class LayeredStore:
     # -- raw ---------------------------------------------------------------
 
     def has_batch(self, batch_id: str) -> bool:
-        return path_exists(self.spark, f"{self.raw}/{batch_id}/_SUCCESS")
+        return path_exists(self.spark, f"{self.raw}/{batch_id}")
 
     def append_raw(self, rows: DataFrame, batch_id: str | None = None) -> str:
         """Appends ``rows`` to raw as one batch, each row exactly once.
 
-        Files hold at most 16,000 rows. A batch id that was already committed is
-        skipped, so re-running a run that stopped after this step adds nothing twice.
+        Files hold at most 16,000 rows. The batch is written outside raw and moved there
+        in one step, so an interrupted write leaves no rows in raw. A batch id that raw
+        already has is skipped, so repeating a run adds nothing twice.
         """
         batch_id = batch_id or uuid.uuid4().hex
         if not self.has_batch(batch_id):
             conformed = rows.select(*[F.col(f.name).cast(f.dataType) for f in APP_SCHEMA.fields])
-            conformed.write.mode("append").option("maxRecordsPerFile", RAW_BATCH_ROWS).parquet(
-                f"{self.raw}/{batch_id}"
-            )
+            incoming = f"{self.root}/_incoming/{uuid.uuid4().hex}"
+            conformed.write.option("maxRecordsPerFile", RAW_BATCH_ROWS).parquet(incoming)
+            fs, source = _fs(self.spark, incoming)
+            if not fs.rename(source, _fs(self.spark, f"{self.raw}/{batch_id}")[1]):
+                raise OSError(f"could not move batch {batch_id} to {self.raw}")
         return batch_id
 
     # -- promotions ----------------------------------------------------------
@@ -114,13 +121,38 @@ class LayeredStore:
         return self.layer("master")
 
 
+def full_reload(spark: SparkSession, apps: DataFrame, root: str) -> LayeredStore:
+    """A new generation below ``root`` receives all of ``apps`` and then becomes the current one."""
+    store = LayeredStore(spark, next_generation(spark, root.rstrip("/")))
+    store.run(apps, "full")
+    commit_generation(spark, store.root)
+    return store
+
+
+def current_store(spark: SparkSession, root: str) -> LayeredStore:
+    """The layers of the last complete full reload below ``root``."""
+    _, path = latest_generation(spark, root.rstrip("/"))
+    if path is None:
+        raise ValueError(f"{root} has no complete load yet; start with a full reload")
+    return LayeredStore(spark, path)
+
+
 def layered_app_load(spark: SparkSession, apps: DataFrame, root: str) -> DataFrame:
-    """Full reload: a new generation below ``root`` receives all of ``apps``.
+    """Full reload of ``apps``; returns master, which holds exactly the input rows (repeats kept, no changes)."""
+    return full_reload(spark, apps, root).layer("master")
+
 
-    Returns master, which holds exactly the input rows (repeats kept, no changes).
+def load_export(spark: SparkSession, csv_path: str, root: str, export_id: str, reset: bool = False) -> DataFrame:
+    """Load one CSV export of the catalogue through raw and stage to master; returns master.
+
+    With ``reset``, the layers start anew with this export only. Otherwise it is added to what
+    the last full reload and later runs have loaded; an ``export_id`` loaded since then adds
+    nothing.
     """
-    store = LayeredStore(spark, f"{root.rstrip('/')}/generation-{uuid.uuid4().hex}")
-    return store.run(apps, "full")
+    rows = read_export(spark, csv_path, APP_SCHEMA)
+    if reset:
+        return full_reload(spark, rows, root).layer("master")
+    return current_store(spark, root).run(rows, export_id)
 
 
 def compare_multisets(layer: DataFrame, source: DataFrame) -> DataFrame:
@@ -152,9 +184,7 @@ def layer_consistency(store: LayeredStore, apps: DataFrame) -> DataFrame:
 
 def app_layer_consistency(spark: SparkSession, apps: DataFrame, root: str) -> DataFrame:
     """Runs a full layered load of ``apps`` below ``root`` and checks every layer."""
-    store = LayeredStore(spark, f"{root.rstrip('/')}/generation-{uuid.uuid4().hex}")
-    store.run(apps, "full")
-    return layer_consistency(store, apps)
+    return layer_consistency(full_reload(spark, apps, root), apps)
 
 
 def incremental_app_load(spark: SparkSession, root: str, batches: list[tuple[str, DataFrame]]) -> DataFrame:

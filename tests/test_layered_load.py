@@ -1,3 +1,6 @@
+import csv
+
+import pytest
 from pyspark.sql import functions as F
 
 from marquee.sources.tables import Tables
@@ -54,3 +57,50 @@ def test_raw_batches_hold_each_row_once(spark, tmp_path):
     assert store.layer("raw").count() == 32_001
     sizes = [r[0] for r in store.layer("raw").groupBy(F.input_file_name()).count().select("count").collect()]
     assert max(sizes) <= 16_000
+
+
+def _write_export(path, *rows):
+    """A catalogue CSV made up for the test; each row gives some of the 19 columns."""
+    with open(path, "w", newline="", encoding="utf-8") as out:
+        lines = csv.writer(out, lineterminator="\n")
+        lines.writerow(ll.APP_COLUMNS)
+        lines.writerows([[row.get(c, "") for c in ll.APP_COLUMNS] for row in rows])
+    return str(path)
+
+
+def test_exports_continue_from_the_last_full_reload(spark, tmp_path):
+    text = 'He said "no, \\never\\"\r\nand\nleft\\'
+    one = _write_export(tmp_path / "1.csv", {"_ID": "a", "Description": text, "Price_USD": "NaN", "Title": "N/A"}, {"_ID": "a"})
+    two = _write_export(tmp_path / "2.csv", {"_ID": "b", "IOS_App_Id": "12345678901234567890", "Price_USD": "1.5", "Title": "\\N"})
+    root = str(tmp_path / "load")
+    ids = lambda df: sorted(r._ID for r in df.collect())
+    assert ids(ll.load_export(spark, one, root, "1", reset=True)) == ["a", "a"]
+    master = ll.load_export(spark, two, root, "2")
+    assert ids(master) == ["a", "a", "b"]
+    assert ids(ll.load_export(spark, two, root, "2")) == ["a", "a", "b"]
+    row = master.where("Description IS NOT NULL").first()
+    assert (row.Description, row.Price_USD, row.Title) == (text, None, None)
+    row = master.where("_ID = 'b'").first()
+    assert (row.IOS_App_Id, row.Price_USD, row.Title) == (12345678901234567890, 1.5, "\\N")
+    assert ids(ll.load_export(spark, two, root, "2", reset=True)) == ["b"]
+    assert ids(ll.load_export(spark, one, root, "1")) == ["a", "a", "b"]
+
+
+@pytest.mark.parametrize("column,value", [("Price_USD", "free"), ("IOS_App_Id", "1.5")])
+def test_a_value_of_another_type_stops_the_load(spark, tmp_path, column, value):
+    root = str(tmp_path / "load")
+    good = _write_export(tmp_path / "good.csv", {"_ID": "a"})
+    bad = _write_export(tmp_path / "bad.csv", {"_ID": "b", column: value})
+    ll.load_export(spark, good, root, "good", reset=True)
+    for reset in (False, True):
+        with pytest.raises(Exception, match="does not hold"):
+            ll.load_export(spark, bad, root, "bad", reset=reset)
+    assert [r._ID for r in ll.current_store(spark, root).run().collect()] == ["a"]
+
+
+def test_an_interrupted_batch_is_loaded_once(spark, tmp_path):
+    apps = Tables(spark, data_root("odd")).app_catalogue
+    store = ll.LayeredStore(spark, str(tmp_path))
+    apps.limit(5).write.parquet(f"{store.root}/_incoming/broken-off")  # what a run that died while writing leaves
+    store.run(apps, "b0")
+    assert _sorted_rows(store.layer("master")) == _sorted_rows(apps)
