@@ -15,16 +15,21 @@ from collections import Counter
 from collections.abc import Iterator
 from dataclasses import dataclass
 from heapq import nsmallest
+from itertools import pairwise
 from sys import intern
 from zlib import crc32
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, functions as F
 
 _WORD = re.compile(r"\S+")
 _EDGES = ".,;:!?\"'()[]{}<>«»„“”‘’…-_*#&%$"
-_MEMORY_WORDS = 500_000
+#: Up to this many words' scores are remembered by a task.
+_MEMORY_WORDS = 100_000
+#: Documents are scored together up to this many bytes of text; a longer one is scored alone.
+_PIECE_BYTES = 1 << 21
 _SPAN = pa.struct([("start", pa.int64()), ("end", pa.int64()), ("probability", pa.float64())])
 
 
@@ -230,6 +235,15 @@ def train_on_documents(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id
     return train(rows["text"].to_pylist(), rows["label"].to_pylist())
 
 
+def _pieces(batch: pa.RecordBatch, text_col: str) -> Iterator[pa.RecordBatch]:
+    """The rows of ``batch`` in order, in slices of about ``_PIECE_BYTES`` of text."""
+    sizes = pc.fill_null(pc.binary_length(batch.column(text_col)), 0).to_numpy(zero_copy_only=False)
+    piece = np.cumsum(sizes, dtype=np.int64) // _PIECE_BYTES
+    starts = np.flatnonzero(np.diff(piece, prepend=-1)).tolist()
+    for start, end in pairwise([*starts, len(batch)]):
+        yield batch.slice(start, end - start)
+
+
 def tag(docs: DataFrame, tagger: ToxicSpanTagger, id_col: str = "doc_id", text_col: str = "text", least: float = 0.5) -> DataFrame:
     """One row per row of ``docs``: id, ``score`` from 0 to 1, and the toxic ``spans``.
 
@@ -241,8 +255,7 @@ def tag(docs: DataFrame, tagger: ToxicSpanTagger, id_col: str = "doc_id", text_c
     def per_batch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         known: dict[str, float] = {}
         for batch in batches:
-            for start in range(0, len(batch), 2000):
-                part = batch.slice(start, 2000)
+            for part in _pieces(batch, "text"):
                 texts = [t or "" for t in part.column(1).to_pylist()]
                 documents = [t.split() for t in texts]
                 if len(known) > _MEMORY_WORDS:
@@ -268,8 +281,7 @@ def without_toxic(docs: DataFrame, tagger: ToxicSpanTagger, text_col: str = "tex
     def per_batch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         known: dict[str, float] = {}
         for batch in batches:
-            for start in range(0, len(batch), 2000):
-                part = batch.slice(start, 2000)
+            for part in _pieces(batch, text_col):
                 documents = [(t or "").split() for t in part.column(text_col).to_pylist()]
                 if len(known) > _MEMORY_WORDS:
                     known.clear()
