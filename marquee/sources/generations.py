@@ -50,3 +50,9 @@ def write_generation(df: DataFrame, table: str, partition_by: list[str] | None =
     path = next_generation(df.sparkSession, table)
     df.write.parquet(path, partitionBy=partition_by)
     return path
+
+
+def remove_generation(spark: SparkSession, path: str) -> None:
+    """Delete a generation; only for folders that the caller's own run has written and replaced."""
+    folder = spark._jvm.org.apache.hadoop.fs.Path(path)
+    folder.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).delete(folder, True)

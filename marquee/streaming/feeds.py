@@ -1,22 +1,23 @@
 """Streaming jobs over the review and payment feeds.
 
-Every job reads its feed with Structured Streaming, keeps its progress in a
-checkpoint and writes what each micro-batch changed to an append-only change log
-(a Parquet folder). The current table is the change log reduced to the latest entry
-per key. This makes each micro-batch write idempotent: if a batch is re-run after a
-failure it appends the same entries again, and reading keeps one of them. Restarting
-a query with the same checkpoint neither loses nor double-counts rows.
+Every job reads its feed with Structured Streaming and keeps its progress in a checkpoint.
+Each micro-batch is merged into a target table with one row per key, which is written as a
+new generation and replaces the old one only when complete. A batch that is re-run after a
+failure merges the same entries again and changes nothing, so restarting a query with the
+same checkpoint neither loses nor double-counts rows. As a merge rewrites the target, feeds
+with a large target should come in few, large batches.
 """
 
 from __future__ import annotations
 
 from collections.abc import Callable
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from marquee.plans.reviews import REVIEW_COLUMNS, review_time
+from marquee.plans.reviews import NUMERIC_REVIEW_COLUMNS, REVIEW_COLUMNS, review_time
+from marquee.sources.generations import latest_generation, remove_generation, write_generation
 
 BATCH = "_batch_id"
 
@@ -46,13 +47,34 @@ def read_feed(spark: SparkSession, path: str, schema: T.StructType, files_per_ba
     return reader.parquet(stream_path(spark, path))
 
 
-def _append_changes(target: str) -> Callable[[DataFrame, int], None]:
+def merge_into(target: str, merge: Callable[[DataFrame], DataFrame]) -> Callable[[DataFrame, int], None]:
+    """A sink that merges each micro-batch into the table ``target``.
+
+    ``merge`` reduces the table's rows and the new ones, told apart by their batch number, to
+    one row per key. Of the generations that a run writes, the last two stay, so that a reader
+    of the one before can finish.
+    """
+    written: list[str] = []
+
     def write(batch: DataFrame, batch_id: int) -> None:
-        batch.withColumn(BATCH, F.lit(batch_id).cast("bigint")).write.mode("append").parquet(target)
+        spark = batch.sparkSession
+        rows = batch.withColumn(BATCH, F.lit(batch_id).cast("bigint"))
+        _, current = latest_generation(spark, target)
+        if current:
+            rows = spark.read.parquet(current).unionByName(rows)
+        written.append(write_generation(merge(rows), target))
+        if len(written) > 2:
+            remove_generation(spark, written.pop(0))
 
     return write
 
 
+def current_table(spark: SparkSession, target: str, schema: str) -> DataFrame:
+    """The rows of a merged table; none if no batch has come yet."""
+    _, current = latest_generation(spark, target)
+    return spark.read.schema(schema).parquet(current) if current else spark.createDataFrame([], schema)
+
+
 def run_to_end(stream: DataFrame, checkpoint: str, sink: Callable[[DataFrame, int], None],
                mode: str = "update") -> None:
     """Processes everything available in the feed, then stops."""
@@ -66,10 +88,13 @@ def run_to_end(stream: DataFrame, checkpoint: str, sink: Callable[[DataFrame, in
     query.awaitTermination()
 
 
-def latest_per_key(changes: DataFrame, keys: list[str], values: list[str]) -> DataFrame:
-    """The entry of the highest batch for every key of a change log."""
-    best = changes.groupBy(*keys).agg(F.max(F.struct(F.col(BATCH), *[F.col(v) for v in values])).alias("m"))
-    return best.select(*keys, *[F.col(f"m.{v}").alias(v) for v in values])
+def latest_per_key(keys: list[str], values: list[str]) -> Callable[[DataFrame], DataFrame]:
+    """A merge that keeps the entry of the highest batch for every key."""
+
+    def merge(rows: DataFrame) -> DataFrame:
+        return rows.groupBy(*keys).agg(F.max(F.struct(BATCH, *values)).alias("m")).select(*keys, "m.*")
+
+    return merge
 
 
 # ---------------------------------------------------------------------------
@@ -82,11 +107,11 @@ def review_counts_stream(spark: SparkSession, feed: str, target: str, checkpoint
     counts = read_feed(spark, feed, schema, files_per_batch).groupBy("app_id", "score").agg(
         F.count(F.lit(1)).alias("reviews")
     )
-    run_to_end(counts, checkpoint, _append_changes(target))
+    run_to_end(counts, checkpoint, merge_into(target, latest_per_key(["app_id", "score"], ["reviews"])))
 
 
 def review_counts(spark: SparkSession, target: str) -> DataFrame:
-    return latest_per_key(spark.read.parquet(target), ["app_id", "score"], ["reviews"])
+    return current_table(spark, target, "app_id string, score int, reviews bigint")
 
 
 # ---------------------------------------------------------------------------
@@ -98,55 +123,47 @@ def payment_daily_revenue_stream(spark: SparkSession, feed: str, target: str, ch
     """Daily revenue and payment count; a late payment updates its own day, none is dropped."""
     daily = read_feed(spark, feed, schema, files_per_batch).groupBy(
         F.to_date("payment_date").alias("day")
-    ).agg(F.sum("amount").alias("revenue"), F.count(F.lit(1)).alias("payments"))
-    run_to_end(daily, checkpoint, _append_changes(target))
+    ).agg(F.sum("amount").cast("decimal(15,2)").alias("revenue"), F.count(F.lit(1)).alias("payments"))
+    run_to_end(daily, checkpoint, merge_into(target, latest_per_key(["day"], ["revenue", "payments"])))
 
 
 def daily_revenue(spark: SparkSession, target: str) -> DataFrame:
-    out = latest_per_key(spark.read.parquet(target), ["day"], ["revenue", "payments"])
-    return out.select("day", F.col("revenue").cast("decimal(15,2)"), "payments")
+    return current_table(spark, target, "day date, revenue decimal(15,2), payments bigint")
 
 
 # ---------------------------------------------------------------------------
 # current row of every review
 
 
-def _review_rank(order: Column) -> Column:
-    return F.struct(
-        review_time().alias("t"),
-        F.col("thumbs_up_count").alias("u"),
-        F.col("content").alias("c"),
-        order.alias("o"),
-        F.struct(*REVIEW_COLUMNS).alias("row"),
-    )
+#: What decides between two rows of a review, the greater one staying; later input wins ties.
+_RANK = ["_time", "thumbs_up_count", "content", BATCH, "_file", "_row"]
+
+
+def _current_reviews(rows: DataFrame) -> DataFrame:
+    """The row of each review that stays; every column is carried once."""
+    rest = [c for c in REVIEW_COLUMNS if c not in ("review_id", *_RANK)]
+    return rows.groupBy("review_id").agg(F.max(F.struct(*_RANK, *rest)).alias("m")).select("review_id", "m.*")
 
 
 def review_latest_stream(spark: SparkSession, feed: str, target: str, checkpoint: str,
                          schema: T.StructType, files_per_batch: int | None = None) -> None:
-    """Upserts the feed into a table holding the current row of each review.
+    """Merges the feed into a table holding the current row of each review.
 
-    Each micro-batch reduces its rows to one candidate per review_id (by the
-    deduplication rule, later input winning ties) and appends the candidates with
-    their rank; the current table keeps the greatest candidate per review_id. Rows
-    of a later batch count as later input.
+    Stored and new rows compete by the deduplication rule; rows of a later batch count as
+    later input.
     """
     feed_rows = read_feed(spark, feed, schema, files_per_batch).select(
         *REVIEW_COLUMNS,
+        review_time().alias("_time"),
         F.col("_metadata.file_path").alias("_file"),
         F.col("_metadata.row_index").alias("_row"),
     )
-
-    def merge(batch: DataFrame, batch_id: int) -> None:
-        order = F.struct(F.lit(batch_id).cast("bigint").alias("b"), F.col("_file"), F.col("_row"))
-        best = batch.groupBy("review_id").agg(F.max(_review_rank(order)).alias("m"))
-        best.withColumn(BATCH, F.lit(batch_id).cast("bigint")).write.mode("append").parquet(target)
-
-    run_to_end(feed_rows, checkpoint, merge, mode="append")
+    run_to_end(feed_rows, checkpoint, merge_into(target, _current_reviews), mode="append")
 
 
 def latest_reviews(spark: SparkSession, target: str) -> DataFrame:
-    changes = spark.read.parquet(target)
-    return changes.groupBy("review_id").agg(F.max("m").alias("m")).select("m.row.*")
+    columns = [f"{c} {'int' if c in NUMERIC_REVIEW_COLUMNS else 'string'}" for c in REVIEW_COLUMNS]
+    return current_table(spark, target, ", ".join(columns))
 
 
 # ---------------------------------------------------------------------------

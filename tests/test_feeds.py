@@ -4,6 +4,7 @@ from pyspark.sql import functions as F
 
 from marquee.plans.reviews import dedupe_reviews
 from marquee.streaming import feeds
+from marquee.sources.generations import latest_generation
 from marquee.sources.tables import Tables
 from tests.util import data_root, norm_rows
 
@@ -43,6 +44,43 @@ def test_review_counts_stream(spark, tmp_path):
     assert got == expected
 
 
+def test_target_has_one_row_per_key_and_few_generations(spark, tmp_path):
+    def run(feed, target, cp, schema):
+        feeds.review_counts_stream(spark, feed, target, cp, schema, files_per_batch=1)
+
+    _, target = _feed_in_two_runs(spark, tmp_path, "app_review", run)
+    _, current = latest_generation(spark, target)
+    stored = spark.read.parquet(current)
+    assert stored.count() == stored.select("app_id", "score").distinct().count()
+    assert len(list((tmp_path / "out").glob("generation-*"))) <= 4  # two runs, two each
+
+
+def test_repeated_batch_changes_nothing(spark, tmp_path):
+    target = str(tmp_path / "out")
+    merge = feeds.latest_per_key(["k"], ["n"])
+    first, second = (spark.createDataFrame(rows, "k string, n int") for rows in ([("a", 5), ("b", 1)], [("a", 4), (None, 2)]))
+    feeds.merge_into(target, merge)(first, 0)
+    for _ in range(2):  # the second time stands for a restart before the batch was recorded
+        feeds.merge_into(target, merge)(second, 1)
+    got = feeds.current_table(spark, target, "k string, n int").collect()
+    assert {tuple(r) for r in got} == {("a", 4), ("b", 1), (None, 2)} and len(got) == 3
+
+
+def test_empty_feed_gives_empty_tables(spark, tmp_path):
+    feed = tmp_path / "feed"
+    feed.mkdir()
+    t = Tables(spark, data_root("odd"))
+    jobs = [
+        (feeds.review_counts_stream, feeds.review_counts, t.app_review.schema),
+        (feeds.review_latest_stream, feeds.latest_reviews, t.app_review.schema),
+        (feeds.payment_daily_revenue_stream, feeds.daily_revenue, t.payment.schema),
+    ]
+    for i, (run, read, schema) in enumerate(jobs):
+        target = str(tmp_path / f"out{i}")
+        run(spark, str(feed), target, str(tmp_path / f"cp{i}"), schema)
+        assert read(spark, target).isEmpty()
+
+
 def test_payment_daily_revenue_stream(spark, tmp_path):
     def run(feed, target, cp, schema):
         feeds.payment_daily_revenue_stream(spark, feed, target, cp, schema, files_per_batch=1)
