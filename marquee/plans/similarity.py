@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 from marquee.functions.text import words
 from marquee.plans.catalogue import current_apps
 from marquee.plans.reviews import current_reviews
-from marquee.session import checkpoint_root
+from marquee.session import stored
 from marquee.sources.tables import Tables
 
 
@@ -70,16 +70,14 @@ def jaccard(a: Column, b: Column) -> Column:
 def near_duplicate_pairs(docs: DataFrame, id_col: str, text_col: str, n: int, threshold: float = 0.8,
                          bands: int = 20, rows: int = 5) -> DataFrame:
     """Pairs (id_a < id_b) of texts whose n-gram shingle sets have Jaccard >= threshold."""
-    sets = docs.select(F.col(id_col).alias("id"), shingles(F.col(text_col), n).alias("sh")).where(
-        F.col("sh").isNotNull()
-    ).withColumn("sh", F.array_sort("sh"))
-    # The sets feed four branches below; checkpointing them (to the session's
-    # checkpoint folder) tokenises every text once.
-    checkpoint_root(docs.sparkSession)
-    sets = sets.checkpoint()
+    sets = docs.select(F.col(id_col).alias("id"), shingles(F.col(text_col), n).alias("sh")).where(F.col("sh").isNotNull())
+    # Equal sets are found by a digest, so that no shuffle has whole sets as its key. What
+    # several steps need is stored, so that every text is tokenised once.
+    sets = stored(sets.withColumn("digest", F.sha2(F.array_join(F.array_sort("sh"), "\n"), 256)), "shingles")
     # one representative (smallest id) per identical shingle set
-    reps = sets.groupBy("sh").agg(F.min("id").alias("rep"))
-    members = sets.join(reps, "sh").select("id", "rep")
+    smallest = sets.groupBy("digest").agg(F.min("id").alias("rep"))
+    members = sets.select("id", "digest").join(smallest, "digest").select("id", "rep")
+    reps = stored(sets.join(smallest, ["digest"]).where("id = rep").select("rep", "sh"), "distinct-shingles")
 
     keys = minhash_band_keys(reps, "rep", bands, rows)
     candidates = (
@@ -88,10 +86,9 @@ def near_duplicate_pairs(docs: DataFrame, id_col: str, text_col: str, n: int, th
         .select(F.col("x.rep").alias("r1"), F.col("y.rep").alias("r2"))
         .distinct()
     )
-    rep_sets = reps.select("rep", "sh")
     scored = (
-        candidates.join(rep_sets.withColumnRenamed("rep", "r1").withColumnRenamed("sh", "s1"), "r1")
-        .join(rep_sets.withColumnRenamed("rep", "r2").withColumnRenamed("sh", "s2"), "r2")
+        candidates.join(reps.toDF("r1", "s1"), "r1")
+        .join(reps.toDF("r2", "s2"), "r2")
         .select("r1", "r2", jaccard(F.col("s1"), F.col("s2")).alias("jaccard"))
         .where(F.col("jaccard") >= threshold)
     )
