@@ -1,19 +1,18 @@
 """The main text of web pages, found with a wrapper induced for each host.
 
-Pages of a host come from one template. A few of them are aligned by simple tree matching:
-text that stays the same at one place of the tree belongs to the template, and what varies is a
-slot for content. Aligning any page of the host with that wrapper tells which of its text is
-template. Slots also carry menus, adverts and the like that change from page to page; elements
-that their tag, role, class or id names as such are left out, and where a page marks its article,
-all of that article is content, even a sentence that other pages repeat.
+Pages of a host come from a few templates. Text that many of its pages have at one place of the
+tree belongs to a template, and what varies there is content; the host's wrapper lists the former,
+counted over all of its pages. Content also has menus, adverts and the like that change from page
+to page; elements that their tag, role, class or id names as such are left out. Where a page marks
+its article, and that holds most of what is left, the rest goes too.
 """
 
 from __future__ import annotations
 
 import html as entities
-import json
 import re
 from collections.abc import Iterator
+from hashlib import blake2b
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, functions as F
@@ -95,81 +94,32 @@ def parse(html: str) -> Node:
     return root
 
 
-def match(a: Node, b: Node) -> tuple[int, list[tuple[Node, Node]]]:
-    """Simple tree matching: the largest alignment that keeps order and parents, and its pairs of text."""
-    if a.tag != b.tag or a.names != b.names:
-        return 0, []
-    if a.text is not None:
-        return 1 + (a.text == b.text), [(a, b)]
-    above = [(0, [])] * (len(b.children) + 1)
-    for x in a.children:
-        row = [(0, [])]
-        for j, y in enumerate(b.children):
-            best = max(above[j + 1], row[j], key=lambda m: m[0])
-            if x.tag == y.tag:
-                score, pairs = match(x, y)
-                if score and above[j][0] + score > best[0]:
-                    best = (above[j][0] + score, [above[j][1], pairs])
-            row.append(best)
-        above = row
-    return 1 + above[-1][0], above[-1][1]
-
-
-def _pairs(nested: list) -> Iterator[tuple[Node, Node]]:
-    stack = [nested]
-    while stack:
-        item = stack.pop()
-        if isinstance(item, tuple):
-            yield item
-        else:
-            stack.extend(item)
-
-
-def _outside_articles(node: Node) -> Node:
-    """The tree without what is left out anyway, and without marked articles."""
-    kept = Node(node.tag, node.names, node.text)
-    kept.children = [_outside_articles(c) for c in node.children if not c.aside and c.tag not in ("article", "main") and (c.text is None or c.text.strip())]
-    return kept
-
-
-def induce(pages: list[str]) -> list | None:
-    """The wrapper of pages of one host: their common tree with its constant text, or None.
-
-    Text is constant if it is the same in all of three pages or more; fewer prove nothing.
-    """
-    if len(set(pages)) < 3:
-        return None
-    first, *others = [_outside_articles(parse(p)) for p in sorted(set(pages))]
-    constant = None
-    for other in others:
-        same = {id(a) for a, b in _pairs(match(first, other)[1]) if a.text == b.text}
-        constant = same if constant is None else constant & same
-
-    def kept(node: Node) -> list | None:
-        if node.text is not None:
-            return ["#", [], node.text] if id(node) in constant else None
-        children = [c for c in map(kept, node.children) if c]
-        return [node.tag, sorted(node.names), children] if children else None
-
-    return kept(first)
+def _number(*parts: str | int) -> int:
+    return int.from_bytes(blake2b("\0".join(map(str, parts)).encode("utf-8", "surrogatepass"), digest_size=8).digest(), "little", signed=True)
 
 
-def _tree(wrapper: list) -> Node:
-    tag, names, rest = wrapper
-    node = Node(tag, frozenset(names), rest if tag == "#" else None)
-    node.children = [] if tag == "#" else [_tree(c) for c in rest]
-    return node
+def places(root: Node) -> Iterator[tuple[Node, int, int]]:
+    """Each text that may be content, with the number of its place and that of place and text."""
+    stack = [(root, 0)]
+    while stack:
+        node, place = stack.pop()
+        if node.text is None:
+            place = _number(place, node.tag, *sorted(node.names))
+            stack += [(c, place) for c in node.children if not c.aside or c.tag == "header"]
+        elif text := node.text.strip():
+            yield node, place, _number(place, text)
 
 
-def main_text(html: str, wrapper: Node | None = None) -> str:
+def main_text(html: str, wrapper: frozenset[int] = frozenset()) -> str:
     """The blocks of a page's main text, one to a line."""
     root = parse(html)
+    template = {id(node) for node, _, number in places(root) if number in wrapper} if wrapper else set()
     regions = _regions(root, ("article",)) or _regions(root, ("main",))
-    template: set[int] = set()
-    if not regions:
-        regions = [root]
-        if wrapper:
-            template = {id(a) for a, b in _pairs(match(root, wrapper)[1]) if a.text == b.text}
+    whole, marked = _lines([root], regions, template), _lines(regions, regions, template)
+    return marked if 2 * len(marked) >= len(whole) else whole
+
+
+def _lines(parts: list[Node], regions: list[Node], template: set[int]) -> str:
     blocks: list[list[str]] = [[]]
 
     def walk(node: Node) -> None:
@@ -186,8 +136,8 @@ def main_text(html: str, wrapper: Node | None = None) -> str:
             if node.tag in _BLOCKS:
                 blocks.append([])
 
-    for region in regions:
-        walk(region)
+    for part in parts:
+        walk(part)
     lines = (_SPACE.sub(" ", "".join(b)).strip(" ") for b in blocks)
     return "\n".join(line for line in lines if line)
 
@@ -201,37 +151,47 @@ def _regions(node: Node, tags: tuple[str, ...]) -> list[Node]:
     return found
 
 
-def extract(pages: DataFrame, id_col: str = "page_id", url_col: str = "url", html_col: str = "html", samples: int = 4, most_broadcast: int = 32 << 20) -> DataFrame:
+def wrappers(rows: DataFrame) -> DataFrame:
+    """The wrapper of each host of ``rows(host, html)``, as numbers of places with their text.
+
+    Text is template if three different pages or more have it at one place, and at least half
+    of the host's pages that have any text there. Pages with all the same text count once.
+    """
+
+    def per_batch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in (b.slice(i, 200) for b in batches for i in range(0, len(b), 200)):
+            at, found = [], []
+            for i, html in enumerate(batch.column(1)):
+                numbers = {(place, number) for _, place, number in places(parse(html.as_py()))}
+                page = _number(*sorted(number for _, number in numbers))
+                numbers |= {(place, None) for place, _ in numbers}  # counts the pages with text there
+                at += [i] * len(numbers)
+                found += [(place, number, page) for place, number in numbers]
+            columns = zip(*found) if found else [[]] * 3
+            yield pa.RecordBatch.from_arrays([batch.column(0).take(pa.array(at, pa.int64())), *[pa.array(c, pa.int64()) for c in columns]], names=["host", "place", "number", "page"])
+
+    each = rows.where("host != ''").select("host", "html").mapInArrow(per_batch, "host string, place bigint, number bigint, page bigint")
+    counts = stored(each.distinct().groupBy("host", "place", "number").agg(F.count("*").alias("n")).where("n > 2"), "page-counts")
+    having = counts.where("number is null").select("host", "place", F.col("n").alias("pages"))
+    return counts.where("number is not null").join(having, ["host", "place"]).where("2 * n >= pages").groupBy("host").agg(F.collect_list("number").alias("wrapper"))
+
+
+def extract(pages: DataFrame, id_col: str = "page_id", url_col: str = "url", html_col: str = "html", most_broadcast: int = 32 << 20) -> DataFrame:
     """One row per row of ``pages``: id, url, ``text`` and ``n_chars``.
 
-    A host's wrapper is induced from at most ``samples`` of its pages, picked by a hash; all
-    pages are then aligned with it. Null pages count as empty and have no text; a page whose
-    url is null or has no host is read without a wrapper. Repeated rows come back repeated;
-    other columns are ignored.
+    Each page is compared with the wrapper of its host. Null pages count as empty and have no
+    text; a page whose url is null or has no host is read without a wrapper. Repeated rows come
+    back repeated; other columns are ignored.
     """
     host = F.lower(F.regexp_extract(F.col(url_col), r"^[A-Za-z][A-Za-z0-9+.-]*://(?:[^/?#@]*@)?([^/?#:]+)", 1))
     rows = pages.select(F.col(id_col).alias("id"), F.col(url_col).alias("url"), F.coalesce(F.col(html_col), F.lit("")).alias("html"), F.coalesce(host, F.lit("")).alias("host"))
-    order = F.xxhash64("html")
-    picked = rows.where("host != ''").groupBy("host", F.pmod(order, F.lit(samples)).alias("sample")).agg(F.min_by("html", order).alias("html"))
-    picked = picked.groupBy("host").agg(F.collect_list("html").alias("pages"))
-
-    def induced(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            wrappers = [induce(p.as_py()) for p in batch.column(1)]
-            yield pa.RecordBatch.from_arrays([batch.column(0), pa.array([json.dumps(w) if w else None for w in wrappers], pa.string())], names=["host", "wrapper"])
-
-    wrappers = stored(picked.mapInArrow(induced, "host string, wrapper string").where("wrapper is not null"), "wrappers")
-    size = wrappers.agg(F.coalesce(F.sum(F.length("wrapper") + F.length("host")), F.lit(0))).first()[0]
-    rows = rows.join(F.broadcast(wrappers) if size <= most_broadcast else wrappers, "host", "left")
+    known = stored(wrappers(rows), "wrappers")
+    size = known.agg(F.coalesce(F.sum(8 * F.size("wrapper") + F.length("host")), F.lit(0))).first()[0]
+    rows = rows.join(F.broadcast(known) if size <= most_broadcast else known, "host", "left")
 
     def extracted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            texts, known, tree = [], None, None
-            for html, wrapper in zip(batch.column(2), batch.column(3)):
-                if wrapper.as_py() != known:
-                    known = wrapper.as_py()
-                    tree = _tree(json.loads(known)) if known else None
-                texts.append(main_text(html.as_py(), tree))
+            texts = [main_text(html.as_py(), frozenset(wrapper.as_py() or ())) for html, wrapper in zip(batch.column(2), batch.column(3))]
             yield pa.RecordBatch.from_arrays([batch.column(0), batch.column(1), pa.array(texts, pa.string())], names=["id", "url", "text"])
 
     kind = rows.schema["id"].dataType.simpleString()

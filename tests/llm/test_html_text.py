@@ -1,6 +1,6 @@
 """Main text of pages that the tests make up."""
 
-from marquee.llm.html_text import _tree, extract, induce, main_text
+from marquee.llm.html_text import extract, main_text
 
 ARTICLE = """<!DOCTYPE html><html><head><title>T &amp; U</title><style>p{}</style><script>var t="</p>";</script></head><body class='page'>
 <nav><ul><li><a href="/a>b">Menu</a></ul></nav><div class="top ad">Buy</div><header>Site</header>
@@ -25,11 +25,29 @@ def page(i):
     return f"<body><div><span>Daily News</span></div><section><h2>Story {i}</h2><p>Text {i}</p></section><div>All rights reserved</div></body>"
 
 
-def test_template_text_is_left_out():
-    wrapper = _tree(induce([page(i) for i in range(4)]))
-    assert main_text(page(9), wrapper) == "Story 9\nText 9"
+def texts(spark, pages):
+    """The text of pages of one host."""
+    rows = [(i, f"http://host.example/{i}", p) for i, p in enumerate(pages)]
+    return [r.text for r in sorted(extract(spark.createDataFrame(rows, "page_id long, url string, html string")).collect())]
+
+
+def test_template_text_is_left_out(spark):
+    assert texts(spark, [page(i) for i in (0, 1, 2, 3, 9)])[-1] == "Story 9\nText 9"
     assert main_text(page(9)) == "Daily News\nStory 9\nText 9\nAll rights reserved"
-    assert induce([page(1), page(1), page(2)]) is None
+    assert texts(spark, [page(1), page(1), page(2)])[2] == "Daily News\nStory 2\nText 2\nAll rights reserved"
+
+
+def test_story_beside_teasers_and_template_inside_articles(spark):
+    story = lambda i: f"<body><article><p>Teaser {i}</p></article><div><p>The long story number {i} of the day</p></div></body>"
+    assert "The long story number 2 of the day" in texts(spark, [story(i) for i in range(4)])[2]
+    inside = lambda i: f"<body><article><p>Story {i}</p><div>Printed on recycled paper</div></article></body>"
+    assert texts(spark, [inside(i) for i in range(4)]) == [f"Story {i}" for i in range(4)]
+
+
+def test_every_layout_of_a_host_counts(spark):
+    layout = lambda i: f"<body><div class='kind{i % 12}'><span>Part {i % 12}</span><p>Story {i}</p></div></body>"
+    assert texts(spark, [layout(i) for i in range(36)]) == [f"Story {i}" for i in range(36)]
+    assert texts(spark, [page(i) for i in range(3)]) == [f"Story {i}\nText {i}" for i in range(3)]
 
 
 def test_pages_with_odd_rows(spark):
