@@ -12,7 +12,9 @@ it; only suffixes with a chance to match are sorted here:
 
 So only counts of zones are gathered for the whole collection, and copies of a text, however
 many, are compared once. An anchor with very many different zones is split by the place of
-the anchor in the string, as equal strings have it at the same place.
+the anchor in the string, as equal strings have it at the same place, and by the bytes around it
+that all strings with about that place contain: a common line before ever different text gives
+many small groups.
 """
 
 from __future__ import annotations
@@ -31,6 +33,8 @@ _PIECE = 24
 _PLACES = np.uint64((1 << 20) - 1)
 _CHUNK = 1 << 17
 _CROWD = 1000
+_STEP = 8
+_GROUP = ["key", "part", "around"]
 _ZONE = "key bigint, zone bigint, first int, more int, ahead int"
 
 
@@ -101,11 +105,11 @@ def zones(texts: DataFrame, length: int) -> DataFrame:
 def _compared(slices: DataFrame, length: int) -> DataFrame:
     """Starts ``(id, print, first, last)`` that repeat among the different zones of an anchor.
 
-    ``slices`` must hold the rows of a ``key`` and ``part`` one after another.
+    ``slices`` must hold the rows of a ``key``, ``part`` and ``around`` one after another.
     """
 
     def per_batch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for rows, group in whole_groups(batches, ["key", "part"], least_bytes=1 << 20):
+        for rows, group in whole_groups(batches, _GROUP, least_bytes=1 << 20):
             yield from judged(rows, group)
 
     def judged(rows: pa.Table, group: np.ndarray) -> Iterator[pa.RecordBatch]:
@@ -145,19 +149,21 @@ def repeated_runs(texts: DataFrame, length: int = 200) -> DataFrame:
     equal = mixed.join(kinds.where("n > 1").select("key", "zone"), ["key", "zone"], "left_semi")
 
     crowd = kinds.groupBy("key").agg(F.count("*").alias("kinds"), F.min("n").alias("fewest")).where("fewest = 1")
-    wanted = kinds.join(crowd, "key").withColumn("step", F.when(F.col("kinds") > _CROWD, 8).otherwise(4096))
+    wanted = kinds.join(crowd, "key").withColumn("step", F.when(F.col("kinds") > _CROWD, _STEP).otherwise(4096))
     # split a zone where the anchor's place in the string passes a multiple of the step
     part = F.explode(F.sequence(F.floor((F.col("ahead") - F.col("more")) / F.col("step")), F.floor(F.col("ahead") / F.col("step")))).alias("part")
     wanted = wanted.select("*", part)
     skip = F.greatest(F.col("ahead") - F.col("step") * (F.col("part") + 1) + 1, F.lit(0))
     stop = F.least(F.col("ahead") - F.col("step") * F.col("part"), F.col("more"))
     wanted = wanted.withColumn("skip", skip.cast("int")).withColumn("stop", stop.cast("int"))
-    item = F.struct("key", "part", (F.col("n") == 1).alias("single"), (F.col("first") + F.col("skip")).alias("first"), (F.col("stop") - F.col("skip")).alias("more"), (F.col("ahead") - F.col("skip")).alias("ahead"))
+    item = F.struct("key", "part", (F.col("n") == 1).alias("single"), (F.col("first") + F.col("skip")).alias("first"), (F.col("stop") - F.col("skip")).alias("more"), (F.col("ahead") - F.col("skip")).alias("ahead"), (F.col("step") == _STEP).alias("crowded"))
     wanted = wanted.select("id", "print", item.alias("item")).groupBy("id", "print").agg(F.collect_list("item").alias("items"))
     found = wanted.alias("w").join(texts.alias("t"), F.col("w.id").eqNullSafe(F.col("t.id")) & (F.col("w.print") == F.col("t.print")))
     cut = F.transform("items", lambda z: z.withField("bytes", F.substring(F.col("text"), z["first"] + 1, z["more"] + length)))
     slices = found.select("t.id", "t.print", F.explode(cut).alias("item")).select("id", "print", "item.*")
-    compared = _compared(slices.repartition("key", "part").sortWithinPartitions("key", "part"), length)
+    shared = F.substring(F.col("bytes"), (F.col("ahead") - _STEP * F.col("part") + 1).cast("int"), F.lit(length - _STEP + 1))
+    slices = slices.withColumn("around", F.when(F.col("crowded"), F.xxhash64(shared)).otherwise(F.lit(0).cast("long"))).drop("crowded")
+    compared = _compared(slices.repartition(*_GROUP).sortWithinPartitions(*_GROUP), length)
 
     runs = lambda zone: zone.select("id", "print", "first", (F.col("first") + F.col("more")).alias("last"))
     return runs(whole).unionByName(runs(equal)).unionByName(compared)

@@ -62,3 +62,17 @@ def test_suffixes_sort_like_strings():
     got, groups = sort_suffixes(HashedBytes(data), starts, group, 50)
     expected = sorted(zip(group.tolist(), starts.tolist()), key=lambda x: (x[0], data[x[1]:x[1] + 50], x[1]))
     assert list(zip(groups.tolist(), got.tolist())) == expected
+
+
+def test_common_line_before_different_texts_gives_small_groups(spark, monkeypatch):
+    rng, seen, compared = random.Random(7), [], repeated_bytes._compared
+    monkeypatch.setattr(repeated_bytes, "_CROWD", 50)
+    monkeypatch.setattr(repeated_bytes, "_compared", lambda slices, length: seen.append(slices) or compared(slices, length))
+    line = "".join(rng.choice("abcdefgh") for _ in range(LENGTH - 10))
+    texts = [line + "".join(rng.choice("abcdefgh") for _ in range(80)) for _ in range(400)]
+    texts += [texts[0][:-9] + "#", "?" + texts[1]]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    got = {r.doc_id: (r.n_bytes, bytes(r.kept)) for r in remove_repeated_bytes(docs, length=LENGTH).collect()}
+    assert [got[i] for i in range(len(texts))] == brute_force(texts)
+    groups = seen[0].groupBy([c for c in ("key", "part", "around") if c in seen[0].columns]).count()
+    assert max(r["count"] for r in groups.collect()) < 100
