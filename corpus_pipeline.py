@@ -13,14 +13,23 @@ from pyspark.sql import DataFrame, SparkSession, functions as F
 from marquee.llm import bpe, exact_dedup, mixing, simhash, toxicity
 from marquee.session import stored
 
-#: Up to this many ids are sent to every executor; more are joined by a shuffle.
-_BROADCAST_IDS = 1_000_000
+#: Up to this many row keys are sent to every executor; more are joined by a shuffle.
+_BROADCAST_ROWS = 1_000_000
 
 
-def _without(docs: DataFrame, ids: DataFrame) -> DataFrame:
-    """The documents whose id is not among ``ids(doc_id)``."""
-    ids = stored(ids.distinct(), "dropped-ids")
-    return docs.join(F.broadcast(ids) if ids.count() <= _BROADCAST_IDS else ids, "doc_id", "left_anti")
+def _keyed(docs: DataFrame) -> DataFrame:
+    """The documents with a ``key`` of their own, in the order of their ids, null last.
+
+    Ids may be null or repeated, so rows are told apart by a stored number.
+    """
+    rows = stored(docs.withColumn("_row", F.monotonically_increasing_id()), "numbered")
+    return rows.withColumn("_key", F.struct(F.col("doc_id").isNull().alias("no_id"), F.col("doc_id").alias("id"), F.col("_row").alias("row")))
+
+
+def _without(docs: DataFrame, dropped: DataFrame) -> DataFrame:
+    """The keyed documents whose key is not among ``dropped(_key)``."""
+    rows = stored(dropped.select(F.col("_key.row").alias("_row")), "dropped-rows")
+    return docs.join(F.broadcast(rows) if rows.count() <= _BROADCAST_ROWS else rows, "_row", "left_anti").drop("_row", "_key")
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -31,17 +40,15 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def drop_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """One document of each group with the same text; of rows with one id and text, one stays."""
-    judged = stored(exact_dedup.exact_duplicates(docs).where("not kept"), "copies")
-    rest = _without(docs, judged.where("not (doc_id <=> keep_id)").select("doc_id"))
-    if judged.where("doc_id <=> keep_id").isEmpty():
-        return rest
-    return rest.dropDuplicates(["doc_id"])
+    """One document of each group with the same text."""
+    docs = _keyed(docs)
+    return _without(docs, exact_dedup.exact_duplicates(docs, id_col="_key").where("not kept"))
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """The document with the smallest id of each group of near copies."""
-    return _without(docs, simhash.near_duplicates(docs).where("doc_id != component_id").select("doc_id"))
+    docs = _keyed(docs)
+    return _without(docs, simhash.near_duplicates(docs, id_col="_key").where("_key != component_id"))
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

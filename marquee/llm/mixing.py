@@ -63,12 +63,13 @@ def highest_quotients(cells: DataFrame) -> DataFrame:
 
 def _spans(docs: DataFrame, id_col: str, text_col: str, source_col: str, seed: int, block_words: int, shard_rows: int, most_repeats: int) -> DataFrame:
     """Sizes, targets and what the mix takes: ``whole`` times all words, plus two runs of words."""
-    sizes = stored(docs.select(F.col(id_col).alias("id"), F.col(source_col).alias("source"), word_count(F.col(text_col)).alias("size")), "sizes")
+    unnamed = F.when(F.col(id_col).isNull(), F.xxhash64(text_col))  # draws rows without an id by their text
+    sizes = stored(docs.select("_row", unnamed.alias("unnamed"), F.col(id_col).alias("id"), F.col(source_col).alias("source"), word_count(F.col(text_col)).alias("size")), "sizes")
     rows, words = sizes.agg(F.count("*"), F.coalesce(F.sum("size"), F.lit(0))).first()
     shards = max(1, -(-rows // shard_rows))
     block = max(1, min(block_words, words // (1000 * shards)))
     targets = source_targets(sizes, most_repeats)
-    sizes = sizes.withColumn("order", F.xxhash64(F.lit(seed), "id")).withColumn("shard", F.pmod(F.xxhash64(F.lit(seed + 1), "id"), F.lit(shards)))
+    sizes = sizes.withColumn("order", F.xxhash64(F.lit(seed), "id", "unnamed")).withColumn("shard", F.pmod(F.xxhash64(F.lit(seed + 1), "id", "unnamed"), F.lit(shards)))
     cells = sizes.groupBy("source", "shard").agg(F.sum("size").alias("cell_size")).alias("c").join(targets.alias("t"), F.col("c.source").eqNullSafe(F.col("t.source"))).drop(F.col("c.source"))
     cells = cells.withColumn("weight", F.when(F.col("source_size") > 0, F.col("target") * F.col("cell_size") / F.col("source_size")).otherwise(0.0))
     cells = cells.withColumn("blocks", F.round(F.sum("weight").over(Window.partitionBy("shard")) / block).cast("long"))
@@ -79,13 +80,13 @@ def _spans(docs: DataFrame, id_col: str, text_col: str, source_col: str, seed: i
     cells = cells.withColumn("whole", F.floor(supply / some).cast("long")).withColumn("run", supply - F.col("whole") * F.col("cell_size"))
     cells = cells.withColumn("first", F.pmod(F.xxhash64(F.lit(seed + 2), "shard", "number"), F.ceil(some / block)) * block)
 
-    place = Window.partitionBy("d.source", "d.shard").orderBy("order", "id", "size").rowsBetween(Window.unboundedPreceding, 0)
+    place = Window.partitionBy("d.source", "d.shard").orderBy("order", "id", "size", "_row").rowsBetween(Window.unboundedPreceding, 0)
     placed = sizes.alias("d").withColumn("end", F.sum("size").over(place)).withColumn("begin", F.col("end") - F.col("size"))
     placed = placed.alias("d").join(cells.alias("c"), (F.col("d.shard") == F.col("c.shard")) & F.col("d.source").eqNullSafe(F.col("c.source")))
     stop = F.col("first") + F.col("run")
     overlap = lambda low, high: F.greatest(F.least(high, F.col("end")) - F.greatest(low, F.col("begin")), F.lit(0))
     return placed.select(
-        F.col("id"), F.col("size"), F.col("source_size"), F.col("target"), F.col("whole"),
+        F.col("_row"), F.col("id"), F.col("size"), F.col("source_size"), F.col("target"), F.col("whole"),
         F.greatest(F.col("first") - F.col("begin"), F.lit(0)).alias("skip"), overlap(F.col("first"), F.least(stop, F.col("cell_size"))).alias("later"),
         overlap(F.lit(0), stop - F.col("cell_size")).alias("early"))
 
@@ -99,6 +100,7 @@ def mix(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", source_
     empty result; other columns are ignored.
     """
     taken = F.col("whole") * F.col("size") + F.col("later") + F.col("early")
+    docs = docs.withColumn("_row", F.monotonically_increasing_id())
     spans = _spans(docs, id_col, text_col, source_col, seed, block_words, shard_rows, most_repeats)
     return spans.select(F.col("id").alias(id_col), "size", "source_size", "target", taken.alias("taken"))
 
@@ -107,21 +109,23 @@ def mixed_documents(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     """The documents of the mix: a row for each time that a document is taken.
 
     A document at the edge of its source's run is cut there; its words are then joined by
-    single blanks. Ids must be unique; a column ``n_chars`` is brought up to date.
+    single blanks. Ids may be null or repeated; a column ``n_chars`` is brought up to date.
     """
     settings = {"seed": 17, "block_words": 64, "shard_rows": 1024, "most_repeats": 3} | options
+    columns = docs.columns
+    docs = stored(docs.withColumn("_row", F.monotonically_increasing_id()), "numbered")
     spans = _spans(docs, id_col, text_col, source_col, **settings).where("whole * size + later + early > 0")
-    spans = spans.select(F.col("id").alias(id_col), F.struct("size", "whole", "skip", "later", "early").alias("_mix"))
+    spans = spans.select("_row", F.struct("size", "whole", "skip", "later", "early").alias("_mix"))
     rest = F.col("_mix.later") + F.col("_mix.early")
     copies = F.array_repeat(F.lit(True), F.col("_mix.whole").cast("int"))
     copies = F.when(rest > 0, F.concat(copies, F.array(rest == F.col("_mix.size")))).otherwise(copies)
-    taken = docs.join(spans, id_col).withColumn("_all", F.explode(copies))
+    taken = docs.join(spans, "_row").withColumn("_all", F.explode(copies))
     words = F.filter(F.split(text_col, f"[{_SPACE}]+"), lambda w: w != "")
     cut = F.array_join(F.concat(F.slice(words, 1, F.col("_mix.early").cast("int")), F.slice(words, F.col("_mix.skip").cast("int") + 1, F.col("_mix.later").cast("int"))), " ")
     taken = taken.withColumn(text_col, F.when(F.col("_all"), F.col(text_col)).otherwise(cut))
     if "n_chars" in docs.columns:
         taken = taken.withColumn("n_chars", F.length(text_col).cast(docs.schema["n_chars"].dataType))
-    return taken.select(*docs.columns)
+    return taken.select(*columns)
 
 
 def mix_of_documents(spark, root: str) -> DataFrame:

@@ -1,0 +1,15 @@
+"""Stages of the corpus pipeline on rows whose ids are null or repeated."""
+
+import corpus_pipeline
+from marquee.llm.mixing import mixed_documents
+
+
+def test_rows_without_an_id_of_their_own(spark):
+    text = lambda i: " ".join(f"{chr(97 + i)}{k * (i + 3)}" for k in range(60))
+    rows = [(None, text(0)), (None, text(1)), (7, text(2)), (7, text(3)), (8, text(4)), (8, text(4)), (None, text(4)), (9, text(2))]
+    docs = spark.createDataFrame([(i, t, "s") for i, t in rows], "doc_id long, text string, source string")
+    wanted = sorted([(i, t) for i, t in rows[:5]], key=str)
+    for stage in (corpus_pipeline.drop_copies, corpus_pipeline.drop_near_copies):
+        assert sorted(((r.doc_id, r.text) for r in stage(spark, docs, "").collect()), key=str) == wanted
+    unlike = docs.limit(5)
+    assert sorted(((r.doc_id, r.text) for r in mixed_documents(unlike).collect()), key=str) == wanted
