@@ -1,10 +1,10 @@
 """Mix the documents of several sources so that each supplies its share of the words.
 
-Every source has a target in words. Documents are dealt into shards by a seeded hash, and
-each shard hands out blocks of equally many words: the Sainte-Laguë method gives them to the
-sources with the highest quotients ``weight / (2 * blocks so far + 1)``. A source's documents
-in a shard lie one after another in seeded order; its blocks are taken from a seeded start
-onwards, round and round, so a source that must supply more than it has repeats all its
+Every source has a target in words. The Sainte-Laguë method gives the words of the whole mix to
+the sources with the highest quotients ``weight / (2 * words so far + 1)``. Documents are dealt
+into shards by a seeded hash, and a source's words are spread over its shards by size, without a
+loss by rounding. Its documents in a shard lie one after another in seeded order; its words are
+taken from a seeded start onwards, round and round, so a source that must supply more than it has repeats all its
 documents equally often (give or take one).
 """
 
@@ -71,11 +71,14 @@ def _spans(docs: DataFrame, id_col: str, text_col: str, source_col: str, seed: i
     targets = source_targets(sizes, most_repeats)
     sizes = sizes.withColumn("order", F.xxhash64(F.lit(seed), "id", "unnamed")).withColumn("shard", F.pmod(F.xxhash64(F.lit(seed + 1), "id", "unnamed"), F.lit(shards)))
     cells = sizes.groupBy("source", "shard").agg(F.sum("size").alias("cell_size")).alias("c").join(targets.alias("t"), F.col("c.source").eqNullSafe(F.col("t.source"))).drop(F.col("c.source"))
-    cells = cells.withColumn("weight", F.when(F.col("source_size") > 0, F.col("target") * F.col("cell_size") / F.col("source_size")).otherwise(0.0))
-    cells = cells.withColumn("blocks", F.round(F.sum("weight").over(Window.partitionBy("shard")) / block).cast("long"))
     cells = stored(cells, "shard-sources")
-    cells = cells.join(highest_quotients(cells.select("shard", "number", "weight", "blocks")), ["shard", "number"])
-    supply = F.least(F.col("won") * block, most_repeats * F.col("cell_size"))
+    whole = targets.select(F.lit(0).alias("shard"), "number", F.col("target").alias("weight"))
+    whole = whole.withColumn("blocks", F.round(F.sum("weight").over(Window.partitionBy("shard"))).cast("long"))
+    cells = cells.join(highest_quotients(whole).select("number", "won"), "number")
+    so_far = F.sum("cell_size").over(Window.partitionBy("number").orderBy("shard").rowsBetween(Window.unboundedPreceding, 0))
+    upto = lambda size: F.floor(F.col("won") * (size / F.greatest("source_size", F.lit(1))))
+    cells = cells.withColumn("so_far", so_far)
+    supply = F.least(upto(F.col("so_far")) - upto(F.col("so_far") - F.col("cell_size")), most_repeats * F.col("cell_size"))
     some = F.greatest("cell_size", F.lit(1))
     cells = cells.withColumn("whole", F.floor(supply / some).cast("long")).withColumn("run", supply - F.col("whole") * F.col("cell_size"))
     cells = cells.withColumn("first", F.pmod(F.xxhash64(F.lit(seed + 2), "shard", "number"), F.ceil(some / block)) * block)

@@ -67,3 +67,10 @@ def test_tables_without_words(spark):
     schema = "doc_id long, source string, text string"
     assert mix(spark.createDataFrame([], schema)).count() == 0
     assert [r.taken for r in mix(spark.createDataFrame([(1, None, None), (1, "a", "")], schema)).collect()] == [0, 0]
+
+
+def test_rare_source_gets_its_share_in_many_shards(spark):
+    rows = [(i, "b" if i % 50 else "a", "w " * (300 if i % 50 else 8)) for i in range(2000)]
+    docs = spark.createDataFrame(rows, "doc_id long, source string, text string")
+    rare = [r for r in mix(docs, shard_rows=50).collect() if r.doc_id % 50 == 0]
+    assert sum(r.taken for r in rare) == pytest.approx(rare[0].target, rel=0.05)
