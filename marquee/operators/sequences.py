@@ -19,6 +19,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from marquee.session import stored
+
 BUCKET = "_seq_bucket"
 
 
@@ -27,6 +29,17 @@ def week_bucket(ts: str) -> Column:
     return F.floor(F.datediff(F.to_date(F.col(ts)), F.lit("1970-01-01").cast("date")) / 7)
 
 
+def range_buckets(df: DataFrame, key: Sequence[str], time: str, rows: int = 1_000_000) -> DataFrame:
+    """``df``, stored, with a column ``BUCKET`` that cuts the sequence of a key every ``rows`` rows or so.
+
+    The rows are dealt into ranges of key and time of nearly equal size, so the pieces of a key stay
+    as small when it gets more rows. Rows with the same key and time stay together.
+    """
+    pieces = max(df.sparkSession.sparkContext.defaultParallelism, df.count() // rows)
+    dealt = df.repartitionByRange(pieces, *key, time)
+    return stored(dealt.withColumn(BUCKET, F.spark_partition_id().cast("bigint")), "sequence-pieces")
+
+
 def with_previous(
     df: DataFrame,
     key: Sequence[str],

@@ -21,6 +21,11 @@ from marquee.sources.generations import latest_generation, remove_generation, wr
 
 BATCH = "_batch_id"
 
+#: Spark's file source passes over files that are older than the newest one by more than this, a
+#: week by default. Feeds deliver old files too, so each is read once whatever its age; a stream
+#: then remembers the names of all files it has read.
+ANY_AGE = {"maxFileAge": "36500d"}
+
 HOURLY_WINDOW_SCHEMA = T.StructType([
     T.StructField("app_id", T.StringType()),
     T.StructField("window_start", T.TimestampNTZType()),
@@ -41,7 +46,7 @@ def stream_path(spark: SparkSession, path: str) -> str:
 
 
 def read_feed(spark: SparkSession, path: str, schema: T.StructType, files_per_batch: int | None = None) -> DataFrame:
-    reader = spark.readStream.schema(schema)
+    reader = spark.readStream.schema(schema).options(**ANY_AGE)
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
     return reader.parquet(stream_path(spark, path))

@@ -30,6 +30,7 @@ from pyspark.sql import functions as F
 from marquee.plans.catalogue import APP_COLUMNS, APP_SCHEMA
 from marquee.sources.csv import read_export
 from marquee.sources.generations import commit_generation, latest_generation, next_generation
+from marquee.streaming.feeds import ANY_AGE
 
 RAW_BATCH_ROWS = 16_000
 
@@ -88,7 +89,7 @@ class LayeredStore:
     # -- promotions ----------------------------------------------------------
 
     def _promote(self, source_glob: str, target: str, name: str) -> None:
-        stream = self.spark.readStream.schema(APP_SCHEMA).parquet(source_glob)
+        stream = self.spark.readStream.schema(APP_SCHEMA).options(**ANY_AGE).parquet(source_glob)
         query = (
             stream.select(*APP_COLUMNS)
             .writeStream.format("parquet")

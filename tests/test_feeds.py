@@ -1,5 +1,8 @@
 """Streaming jobs fed in several micro-batches, with a restart between feeds."""
 
+import os
+import time
+
 from pyspark.sql import functions as F
 
 from marquee.plans.reviews import dedupe_reviews
@@ -93,6 +96,20 @@ def test_payment_daily_revenue_stream(spark, tmp_path):
     assert got == expected
 
 
+def test_files_of_any_age_are_read_once(spark, tmp_path):
+    payments = Tables(spark, data_root("odd")).payment
+    payments.repartition(2).write.parquet(str(tmp_path / "src"))
+    first, second = sorted((tmp_path / "src").glob("*.parquet"))
+    feed = tmp_path / "feed"
+    feed.mkdir()
+    target, cp = str(tmp_path / "out"), str(tmp_path / "cp")
+    for source, age in ((first, 0), (second, 365)):
+        (feed / source.name).write_bytes(source.read_bytes())
+        os.utime(feed / source.name, (time.time() - age * 86400,) * 2)
+        feeds.payment_daily_revenue_stream(spark, str(feed), target, cp, payments.schema)
+    assert feeds.daily_revenue(spark, target).agg(F.sum("payments")).first()[0] == payments.count()
+
+
 def test_review_latest_stream_equals_batch_dedupe(spark, tmp_path):
     def run(feed, target, cp, schema):
         feeds.review_latest_stream(spark, feed, target, cp, schema, files_per_batch=1)

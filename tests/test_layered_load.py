@@ -1,4 +1,5 @@
 import csv
+import os
 
 import pytest
 from pyspark.sql import functions as F
@@ -48,6 +49,16 @@ def test_incremental_batches_idle_runs_and_restarts(spark, tmp_path):
     assert _sorted_rows(master) == _sorted_rows(apps)
 
 
+def test_old_raw_files_are_promoted_too(spark, tmp_path):
+    apps = Tables(spark, data_root("odd")).app_catalogue
+    store = ll.LayeredStore(spark, str(tmp_path))
+    store.run(apps.limit(10), "new")
+    store.append_raw(apps.limit(7), "old")
+    for path in (tmp_path / "raw" / "old").iterdir():
+        os.utime(path, (1.6e9, 1.6e9))
+    assert store.run().count() == 17
+
+
 def test_raw_batches_hold_each_row_once(spark, tmp_path):
     rows = spark.range(32_001).select(F.format_string("%024x", "id").alias("_ID"))
     for c in ll.APP_COLUMNS[1:]:
