@@ -232,6 +232,21 @@ def history_versions(distinct_rows: DataFrame) -> DataFrame:
     )
 
 
+def catalogue_changes(earlier: DataFrame, later: DataFrame) -> DataFrame:
+    """One row per _ID that differs between two exports with one row per _ID each.
+
+    ``change`` is 'added', 'removed' or 'changed'; ``changed_columns`` names the columns with
+    another value, in table order. Nulls are equal to each other, and so are NaNs.
+    """
+    side = lambda apps, name: apps.select(F.col("_ID").alias(f"{name}_id"), F.struct(*APP_COLUMNS[1:]).alias(name))
+    both = side(earlier, "old").join(side(later, "new"), F.col("old_id") == F.col("new_id"), "full")
+    differing = [F.when(~F.col(f"old.{c}").eqNullSafe(F.col(f"new.{c}")), F.lit(c)) for c in APP_COLUMNS[1:]]
+    change = F.when(F.col("old_id").isNull(), "added").when(F.col("new_id").isNull(), "removed").otherwise("changed")
+    rows = both.select(F.coalesce("old_id", "new_id").alias("_ID"), change.alias("change"), F.array_compact(F.array(*differing)).alias("columns"))
+    columns = F.when(F.col("change") == "changed", F.col("columns")).otherwise(F.array().cast("array<string>"))
+    return rows.where("change != 'changed' OR size(columns) > 0").select("_ID", "change", columns.alias("changed_columns"))
+
+
 # ---------------------------------------------------------------------------
 # validation before loading
 

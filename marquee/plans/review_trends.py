@@ -62,6 +62,32 @@ def review_score_trend(current: DataFrame) -> DataFrame:
     )
 
 
+def review_score_drops(current: DataFrame) -> DataFrame:
+    """Per app, the day since which it is rated worse than before, if there is one.
+
+    Every day splits an app's reviews into earlier and later ones. The split with the greatest
+    ``strength`` is returned: the fall of the mean score, weighed by how many reviews stand on both
+    sides, so that a few bad ones at the end don't outweigh a lasting change. Reviews are added up by
+    day first; from there on, work grows with the days and not with the reviews.
+    """
+    days = (
+        current.select("app_id", "score", F.to_date(review_time()).alias("day")).where("score IS NOT NULL AND day IS NOT NULL")
+        .groupBy("app_id", "day").agg(F.count(F.lit(1)).alias("n"), F.sum("score").alias("total"))
+    )
+    app = Window.partitionBy("app_id")
+    earlier = app.orderBy("day").rowsBetween(Window.unboundedPreceding, -1)
+    splits = days.select(
+        "app_id", "day", F.sum("n").over(earlier).alias("b"), F.sum("total").over(earlier).alias("b_total"),
+        F.sum("n").over(app).alias("all_n"), F.sum("total").over(app).alias("all_total"))
+    splits = splits.where("b IS NOT NULL").withColumn("a", F.col("all_n") - F.col("b"))
+    splits = splits.withColumn("before", F.col("b_total") / F.col("b")).withColumn("after", (F.col("all_total") - F.col("b_total")) / F.col("a"))
+    strength = (F.col("before") - F.col("after")) * F.sqrt(F.col("b") * F.col("a") / (F.col("b") + F.col("a")))
+    best = F.max_by(F.struct("day", "b", "before", "a", "after", "strength"), F.struct(F.round("strength", 9), -F.unix_date("day")))
+    found = splits.where("before > after").withColumn("strength", strength).groupBy("app_id").agg(best.alias("s"))
+    return found.select("app_id", "s.day", F.col("s.b").alias("reviews_before"), F.col("s.before").alias("score_before"),
+                        F.col("s.a").alias("reviews_after"), F.col("s.after").alias("score_after"), "s.strength")
+
+
 # ---------------------------------------------------------------------------
 # jobs over a folder of tables
 
@@ -74,6 +100,23 @@ def review_score_trend_job(spark: SparkSession, root: str) -> DataFrame:
     return review_score_trend(current_reviews(Tables(spark, root)))
 
 
+def review_score_drops_job(spark: SparkSession, root: str) -> DataFrame:
+    return review_score_drops(current_reviews(Tables(spark, root)))
+
+
+REVIEW_SCORE_DROPS_SQL = f"""
+WITH cur AS ({DEDUPE_REVIEWS_SQL}),
+d AS (SELECT app_id, score, CAST({_TIME.format(c='"at"')} AS DATE) AS day FROM cur WHERE score IS NOT NULL),
+days AS (SELECT DISTINCT app_id, day FROM d WHERE day IS NOT NULL),
+s AS (SELECT a.app_id, a.day, count(*) FILTER (WHERE d.day < a.day) AS b, avg(d.score) FILTER (WHERE d.day < a.day) AS before,
+        count(*) FILTER (WHERE d.day >= a.day) AS a, avg(d.score) FILTER (WHERE d.day >= a.day) AS after
+      FROM days a JOIN d ON d.app_id = a.app_id AND d.day IS NOT NULL GROUP BY 1, 2),
+t AS (SELECT *, (before - after) * sqrt(b * a / (b + a)) AS strength FROM s WHERE before > after),
+r AS (SELECT *, row_number() OVER (PARTITION BY app_id ORDER BY round(strength, 9) DESC, day) AS n FROM t)
+SELECT app_id, day, b AS reviews_before, before AS score_before, a AS reviews_after, after AS score_after, strength
+FROM r WHERE n = 1
+"""
+
 REVIEW_SCORE_TREND_SQL = f"""
 WITH cur AS ({DEDUPE_REVIEWS_SQL}),
 d AS (SELECT app_id, score, CAST({_TIME.format(c='"at"')} AS DATE) AS day FROM cur WHERE score IS NOT NULL),

@@ -83,3 +83,15 @@ def test_history_merge_adds_versions_and_closes_current(spark, tmp_path):
     again = catalogue.merge_into_history(spark, apps, order, target)
     assert again.count() == len(full)
     assert again.where(F.col("valid_to").isNull() & ~F.col("is_current") & F.col("valid_from").isNotNull()).count() == 0
+
+
+def test_changes_between_exports(spark):
+    row = lambda i, **values: tuple({"_ID": i, "Title": "t", "Price_USD": float("nan")}.get(c) if c not in values else values[c] for c in catalogue.APP_COLUMNS)
+    table = lambda *rows: spark.createDataFrame(rows, catalogue.APP_SCHEMA)
+    old = table(row("a"), row("b"), row("c"), row("d", Title=None))
+    new = table(row("a"), row("b", Title="T", Price_USD=1.0), row("d", Languages=""), row("e"))
+    changes = lambda x, y: {r._ID: (r.change, r.changed_columns) for r in catalogue.catalogue_changes(x, y).collect()}
+    assert changes(old, new) == {"b": ("changed", ["Title", "Price_USD"]), "c": ("removed", []), "d": ("changed", ["Title", "Languages"]), "e": ("added", [])}
+    swapped = {"removed": "added", "added": "removed", "changed": "changed"}
+    assert changes(new, old) == {i: (swapped[c], names) for i, (c, names) in changes(old, new).items()}
+    assert changes(old, old) == {}

@@ -30,3 +30,9 @@ def test_every_review_is_counted_once(spark):
     assert sum(r.reviews for r in mix) == len(texts)
     plain = lambda t: not any(unicodedata.category(c)[0] == "L" and not regex.match(r"[\p{Common}\p{Inherited}]", c) for c in t or "")
     assert sum(r.reviews for r in mix if r.script is None) == sum(map(plain, texts))
+
+
+@pytest.mark.parametrize("scale", ["sf0.01", "odd"])
+def test_score_drops_match_duckdb_sql(spark, scale):
+    root = data_root(scale)
+    assert_same_rows(review_trends.review_score_drops_job(spark, root), review_trends.REVIEW_SCORE_DROPS_SQL, root)
