@@ -185,28 +185,33 @@ def app_catalogue_history(apps: DataFrame, input_order: Column) -> DataFrame:
     position); the last one is current and equals the master row.
     """
     distinct = apps.groupBy(*APP_COLUMNS).agg(F.min(input_order).alias(HISTORY_ORDER))
-    return history_versions(distinct)
+    return history_versions(distinct).select(*HISTORY_COLUMNS)
 
 
 HISTORY_ORDER = "_first"
+HISTORY_COLUMNS = [
+    "_ID", "version_no", "valid_from", "valid_to", "is_current",
+    "Total_Average_Rating", "Total_Number_of_Ratings", "Current_Version_Release_Date", "Price_USD",
+]
 
 
 def merge_into_history(spark: SparkSession, apps: DataFrame, input_order: Column, history_path: str) -> DataFrame:
     """Merges catalogue rows into the history table at ``history_path``.
 
-    The table keeps every distinct row of each _ID with its first input position
-    (stored rows count as earlier than any new input). A changed row for an _ID adds a
-    version and closes the previous current one; _IDs without new rows keep their
-    versions. The merged table becomes the current one only when completely written.
+    The table has a row for every version of each _ID: all its columns, its number and
+    validity period, and its first input position (stored rows count as earlier than any
+    new input). A changed row for an _ID adds a version and closes the one that was
+    current; _IDs without new rows keep their versions. The merged table becomes the
+    current one only when completely written.
     Returns the history view (``app_catalogue_history`` columns).
     """
     loads, stored_rows = latest_generation(spark, history_path)
     order = F.struct(F.lit(loads + 1).alias("load"), input_order.alias("pos"))
     rows = apps.select(*APP_COLUMNS, order.alias(HISTORY_ORDER))
     if stored_rows:
-        rows = spark.read.parquet(stored_rows).unionByName(rows)
+        rows = spark.read.parquet(stored_rows).select(rows.columns).unionByName(rows)
     merged = rows.groupBy(*APP_COLUMNS).agg(F.min(HISTORY_ORDER).alias(HISTORY_ORDER))
-    return history_versions(spark.read.parquet(write_generation(merged, history_path)))
+    return spark.read.parquet(write_generation(history_versions(merged), history_path)).select(*HISTORY_COLUMNS)
 
 
 def history_versions(distinct_rows: DataFrame) -> DataFrame:
@@ -218,17 +223,14 @@ def history_versions(distinct_rows: DataFrame) -> DataFrame:
     )
     versioned = distinct_rows.select(
         "*",
-        F.row_number().over(w).alias("version_no"),
+        F.row_number().over(w).cast("int").alias("version_no"),
         release_time("Current_Version_Release_Date").alias("valid_from"),
     )
     w2 = Window.partitionBy("_ID").orderBy("version_no")
     return versioned.select(
-        "_ID",
-        F.col("version_no").cast("int"),
-        "valid_from",
+        "*",
         F.lead("valid_from").over(w2).alias("valid_to"),
         F.lead("version_no").over(w2).isNull().alias("is_current"),
-        "Total_Average_Rating", "Total_Number_of_Ratings", "Current_Version_Release_Date", "Price_USD",
     )
 
 
@@ -320,7 +322,7 @@ def app_release_cadence_job(spark: SparkSession, root: str) -> DataFrame:
 
 def app_catalogue_history_job(spark: SparkSession, root: str) -> DataFrame:
     apps = Tables(spark, root).app_catalogue
-    return app_catalogue_history(apps, parquet_input_order(apps))
+    return merge_into_history(spark, apps, parquet_input_order(apps), fresh_dir(spark, "app-history"))
 
 
 def app_load_quarantine_rows_job(spark: SparkSession, root: str) -> DataFrame:
