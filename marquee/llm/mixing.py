@@ -61,10 +61,10 @@ def highest_quotients(cells: DataFrame) -> DataFrame:
     return cells.join(won, ["shard", "number"], "left").select("shard", "number", (F.col("sure") + F.coalesce("more", F.lit(0))).alias("won"))
 
 
-def _spans(docs: DataFrame, id_col: str, text_col: str, source_col: str, seed: int, block_words: int, shard_rows: int, most_repeats: int) -> DataFrame:
-    """Sizes, targets and what the mix takes: ``whole`` times all words, plus two runs of words."""
-    unnamed = F.when(F.col(id_col).isNull(), F.xxhash64(text_col))  # draws rows without an id by their text
-    sizes = stored(docs.select("_row", unnamed.alias("unnamed"), F.col(id_col).alias("id"), F.col(source_col).alias("source"), word_count(F.col(text_col)).alias("size")), "sizes")
+def _spans(docs: DataFrame, seed: int, block_words: int, shard_rows: int, most_repeats: int) -> DataFrame:
+    """For ``docs(_row, id, text, source)``, sizes, targets and what the mix takes: ``whole`` times all words, plus two runs of words."""
+    unnamed = F.when(F.col("id").isNull(), F.xxhash64("text"))  # draws rows without an id by their text
+    sizes = stored(docs.select("_row", unnamed.alias("unnamed"), "id", "source", word_count(F.col("text")).alias("size")), "sizes")
     rows, words = sizes.agg(F.count("*"), F.coalesce(F.sum("size"), F.lit(0))).first()
     shards = max(1, -(-rows // shard_rows))
     block = max(1, min(block_words, words // (1000 * shards)))
@@ -103,8 +103,8 @@ def mix(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", source_
     empty result; other columns are ignored.
     """
     taken = F.col("whole") * F.col("size") + F.col("later") + F.col("early")
-    docs = docs.withColumn("_row", F.monotonically_increasing_id())
-    spans = _spans(docs, id_col, text_col, source_col, seed, block_words, shard_rows, most_repeats)
+    docs = docs.select(F.monotonically_increasing_id().alias("_row"), F.col(id_col).alias("id"), F.col(text_col).alias("text"), F.col(source_col).alias("source"))
+    spans = _spans(docs, seed, block_words, shard_rows, most_repeats)
     return spans.select(F.col("id").alias(id_col), "size", "source_size", "target", taken.alias("taken"))
 
 
@@ -115,20 +115,21 @@ def mixed_documents(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     single blanks. Ids may be null or repeated; a column ``n_chars`` is brought up to date.
     """
     settings = {"seed": 17, "block_words": 64, "shard_rows": 1024, "most_repeats": 3} | options
-    columns = docs.columns
-    docs = stored(docs.withColumn("_row", F.monotonically_increasing_id()), "numbered")
-    spans = _spans(docs, id_col, text_col, source_col, **settings).where("whole * size + later + early > 0")
+    kinds = {f.name: f.dataType for f in docs.schema}
+    numbered = stored(docs.select(F.monotonically_increasing_id().alias("_row"), F.struct(*docs.columns).alias("doc")), "numbered")
+    value = lambda name: F.col("doc").getField(name)
+    rows = numbered.select("_row", value(id_col).alias("id"), value(text_col).alias("text"), value(source_col).alias("source"))
+    spans = _spans(rows, **settings).where("whole * size + later + early > 0")
     spans = spans.select("_row", F.struct("size", "whole", "skip", "later", "early").alias("_mix"))
     rest = F.col("_mix.later") + F.col("_mix.early")
     copies = F.array_repeat(F.lit(True), F.col("_mix.whole").cast("int"))
     copies = F.when(rest > 0, F.concat(copies, F.array(rest == F.col("_mix.size")))).otherwise(copies)
-    taken = docs.join(spans, "_row").withColumn("_all", F.explode(copies))
-    words = F.filter(F.split(text_col, f"[{_SPACE}]+"), lambda w: w != "")
+    taken = numbered.join(spans, "_row").select("doc", "_mix", F.explode(copies).alias("_all"))
+    words = F.filter(F.split(value(text_col), f"[{_SPACE}]+"), lambda w: w != "")
     cut = F.array_join(F.concat(F.slice(words, 1, F.col("_mix.early").cast("int")), F.slice(words, F.col("_mix.skip").cast("int") + 1, F.col("_mix.later").cast("int"))), " ")
-    taken = taken.withColumn(text_col, F.when(F.col("_all"), F.col(text_col)).otherwise(cut))
-    if "n_chars" in docs.columns:
-        taken = taken.withColumn("n_chars", F.length(text_col).cast(docs.schema["n_chars"].dataType))
-    return taken.select(*columns)
+    taken = taken.select("doc", F.when(F.col("_all"), value(text_col)).otherwise(cut).alias("_text"))
+    new = {text_col: F.col("_text"), "n_chars": F.length("_text").cast(kinds.get("n_chars", "int"))}
+    return taken.select(*[new.get(name, value(name)).alias(name) for name in kinds])
 
 
 def mix_of_documents(spark, root: str) -> DataFrame:

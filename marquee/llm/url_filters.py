@@ -1,9 +1,9 @@
 """Judge captured web pages by the url lists that held when they were fetched.
 
 List entries carry a date: from then on their pattern is blocked, allowed or no longer listed,
-until the pattern's next entry. So each entry holds for an interval, and a capture is joined with
-the interval that contains its fetch time, for each pattern that its url falls under. Of several
-the most specific pattern decides.
+until the pattern's next entry. So each entry holds for an interval. For each pattern that its url
+falls under, an as-of join gives a capture the pattern's last entry before the fetch time, which
+counts if its interval has not ended by then. Of several the most specific pattern decides.
 
 A pattern is a domain (``example.com``, which includes its subdomains) or a host and the start
 of a path in whole segments (``www.example.com/forum``).
@@ -13,6 +13,9 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame, Window, functions as F
 
+from marquee.operators.asof import asof_join
+from marquee.session import stored
+
 
 def list_intervals(entries: DataFrame) -> DataFrame:
     """``entries(pattern, listed_at, status)`` as ``(pattern, status, since, until)``.
@@ -46,11 +49,15 @@ def judge_captures(captures: DataFrame, entries: DataFrame, url_col: str = "url"
     pattern. Each row is judged, repeated ones alike; columns of ``captures`` with the names of
     the new ones are replaced.
     """
-    seen = captures.select(F.col(url_col).alias("_url"), F.col(time_col).alias("_time")).where("_url is not null and _time is not null").distinct()
-    candidates = seen.select("_url", "_time", F.posexplode(url_patterns(F.col("_url"))).alias("rank", "_pattern"))
-    lists = list_intervals(entries)
-    active = (F.col("_pattern") == F.col("pattern")) & (F.col("_time") >= F.col("since")) & (F.col("until").isNull() | (F.col("_time") < F.col("until")))
-    found = candidates.join(lists, active).groupBy("_url", "_time").agg(F.max(F.struct("rank", "pattern", "status", "since")).alias("_best"))
-    kept = captures.select(*[c for c in captures.columns if c not in ("blocked", "pattern", "listed_since")])
-    judged = kept.join(found, (F.col(url_col) == F.col("_url")) & (F.col(time_col) == F.col("_time")), "left")
-    return judged.select(*kept.columns, F.coalesce(F.col("_best.status") == "block", F.lit(False)).alias("blocked"), F.col("_best.pattern").alias("pattern"), F.col("_best.since").alias("listed_since"))
+    seen = captures.select(F.col(url_col).alias("url"), F.col(time_col).alias("time")).where("url is not null and time is not null").distinct()
+    seen = stored(seen.withColumn("number", F.monotonically_increasing_id()), "captures")
+    candidates = seen.select("number", "time", F.posexplode(url_patterns(F.col("url"))).alias("rank", "under"))
+    lists = stored(list_intervals(entries), "list-intervals")
+    listed = candidates.join(lists.select(F.col("pattern").alias("under")).distinct(), "under", "left_semi")
+    found = asof_join(listed, lists.withColumnRenamed("pattern", "under"), "under", "time", "since", ["since", "until", "status"])
+    active = found.where("since is not null and (until is null or time < until)")
+    best = active.groupBy("number").agg(F.max(F.struct("rank", "under", "status", "since")).alias("best"))
+    verdicts = seen.join(best, "number").select("url", "time", "best")
+    kept = captures.select(F.struct(*[c for c in captures.columns if c not in ("blocked", "pattern", "listed_since")]).alias("capture"), F.col(url_col).alias("url"), F.col(time_col).alias("time"))
+    judged = kept.join(verdicts, ["url", "time"], "left")
+    return judged.select("capture.*", F.coalesce(F.col("best.status") == "block", F.lit(False)).alias("blocked"), F.col("best.under").alias("pattern"), F.col("best.since").alias("listed_since"))
