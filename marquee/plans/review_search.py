@@ -4,39 +4,30 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from marquee.functions.text import words
 from marquee.plans.reviews import current_reviews
-from marquee.session import fresh_dir
+from marquee.session import fresh_dir, stored
 from marquee.sources.tables import Tables
 
 SEARCHES = ("refundo laggy", "crashalot olzu tho")
 
-#: Words are dealt into so many folders; a search reads those of its words only.
-_PARTS = 64
-_FILES = 4  # for each part, at least
-
-
-def _part(word: Column) -> Column:
-    return F.pmod(F.xxhash64(word), F.lit(_PARTS)).cast("int")
-
 
 def write_index(reviews: DataFrame, path: str, rows_per_file: int = 5_000_000) -> None:
     """Writes the words of all reviews with content to ``path``.
 
-    ``postings`` has a row for each word and review with its count and the review's length, sorted
-    by word within each part; ``totals`` has the number of reviews and of their words.
+    ``postings`` has a row for each word and review with its count and the review's length. Each of
+    its files holds a range of words, so a search skips the others; a very common word spreads over
+    several. ``totals`` has the number of reviews and of their words.
     """
-    texts = reviews.where("content IS NOT NULL").select("review_id", words(F.col("content")).alias("words"))
+    texts = stored(reviews.where("content IS NOT NULL").select("review_id", words(F.col("content")).alias("words")), "review-words")
     totals = texts.agg(F.count(F.lit(1)).alias("reviews"), F.coalesce(F.sum(F.size("words")), F.lit(0)).alias("words"))
     totals.write.parquet(f"{path}/totals")
     counts = texts.select("review_id", F.size("words").alias("length"), F.explode("words").alias("word")).groupBy("word", "review_id", "length").agg(F.count(F.lit(1)).cast("int").alias("n"))
-    rows = counts.select("word", "review_id", "n", "length", _part(F.col("word")).alias("part"))
-    # a part may hold a very common word, so several tasks write it
-    rows = rows.repartition("part", F.pmod(F.xxhash64("review_id"), F.lit(_FILES))).sortWithinPartitions("part", "word")
-    rows.write.partitionBy("part").option("maxRecordsPerFile", rows_per_file).parquet(f"{path}/postings")
+    rows = counts.select("word", "review_id", "n", "length").repartitionByRange("word", "review_id").sortWithinPartitions("word", "review_id")
+    rows.write.option("maxRecordsPerFile", rows_per_file).parquet(f"{path}/postings")
 
 
 def search(spark: SparkSession, path: str, searches: Sequence[str] = SEARCHES, best: int = 20) -> DataFrame:
@@ -48,9 +39,8 @@ def search(spark: SparkSession, path: str, searches: Sequence[str] = SEARCHES, b
     asked = spark.createDataFrame([(s,) for s in dict.fromkeys(searches)], "search string")
     asked = asked.select("search", F.explode(F.array_distinct(words(F.col("search")))).alias("word"))
     wanted = [r.word for r in asked.select("word").distinct().collect()]  # as many as the caller's searches have
-    parts = [r.part for r in spark.createDataFrame([(w,) for w in wanted], "word string").select(_part(F.col("word")).alias("part")).distinct().collect()]
-    postings = spark.read.schema("word string, review_id string, n int, length int, part int").parquet(f"{path}/postings")
-    found = postings.where(F.col("part").isin(parts) & F.col("word").isin(wanted))
+    postings = spark.read.schema("word string, review_id string, n int, length int").parquet(f"{path}/postings")
+    found = postings.where(F.col("word").isin(wanted))
     totals = spark.read.schema("reviews bigint, words bigint").parquet(f"{path}/totals")
     rarity = found.groupBy("word").agg(F.count(F.lit(1)).alias("holding")).crossJoin(F.broadcast(totals))  # one row
     rarity = rarity.select("word", F.log(1 + (F.col("reviews") - F.col("holding") + 0.5) / (F.col("holding") + 0.5)).alias("weight"), (F.col("words") / F.col("reviews")).alias("mean"))
