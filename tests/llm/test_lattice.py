@@ -37,6 +37,18 @@ def test_links_and_groups(spark, monkeypatch, block):
     assert all(r.kept == (r.vec_id == r.component_id) for r in got)
 
 
+def test_pairs_just_close_enough_are_found(spark):
+    rng, rows = np.random.default_rng(7), []
+    for pair in range(1000):
+        one, other = rng.standard_normal((2, 64))
+        one /= np.linalg.norm(one)
+        other -= one @ other * one
+        near = 0.931 * one + np.sqrt(1 - 0.931**2) * other / np.linalg.norm(other)
+        rows += [(2 * pair, one.tolist(), pair), (2 * pair + 1, near.tolist(), pair)]
+    got = lattice.similar_vectors(spark.createDataFrame(rows, "vec_id long, embedding array<float>, label int"))
+    assert got.where("n_links = 1").count() > 0.96 * len(rows)
+
+
 def test_nearest_lattice_point():
     rng = np.random.default_rng(0)
     points = 3 * rng.standard_normal((200, 8))
