@@ -14,6 +14,7 @@ from collections.abc import Callable
 from pyspark.sql import Column, DataFrame, functions as F
 
 from marquee.session import fresh_dir, stored
+from marquee.streaming.feeds import ANY_AGE
 
 #: State on disk; without preallocation, so that a store takes the space of its rows and not 4 MB at least.
 _STATE_STORE = {
@@ -34,7 +35,7 @@ def remember(arrivals: str, schema, state: str) -> DataFrame:
 
     Rows have ``key``, ``chars``, ``id`` and ``row``. The result has one row per key: ``best``
     (its row with the most characters, then the smallest id) and ``copies``. A second call
-    with the same folders reads only arrivals that are new. A batch that is repeated after a
+    with the same folders reads only arrivals that are new, however old their files are. A batch that is repeated after a
     failure replaces its own output.
     """
     from pyspark.sql import SparkSession
@@ -45,7 +46,7 @@ def remember(arrivals: str, schema, state: str) -> DataFrame:
         spark.conf.set(name, value)
     try:
         order = F.struct((-F.col("chars")).alias("less"), F.col("id").isNull().alias("no_id"), "id", "row")
-        kept = spark.readStream.schema(schema).parquet(arrivals).groupBy("key").agg(F.min(order).alias("best"), F.count("*").alias("copies"))
+        kept = spark.readStream.schema(schema).options(**ANY_AGE).parquet(arrivals).groupBy("key").agg(F.min(order).alias("best"), F.count("*").alias("copies"))
         write = lambda batch, number: batch.write.mode("overwrite").parquet(f"{state}/keys/batch={number}")
         query = kept.writeStream.outputMode("update").foreachBatch(write).option("checkpointLocation", f"{state}/checkpoint").trigger(availableNow=True).start()
         query.awaitTermination()

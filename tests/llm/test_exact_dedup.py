@@ -1,7 +1,10 @@
 """Exact duplicates against a plain grouping of the texts."""
 
 import hashlib
+import os
 import re
+import time
+from pathlib import Path
 
 import pytest
 from pyspark.sql import functions as F
@@ -41,7 +44,10 @@ def test_state_remembers_earlier_arrivals(spark):
     schema = "key string, chars int, id long, row long"
     spark.createDataFrame([("k", 5, 1, 0), ("l", 5, 2, 1)], schema).write.parquet(arrivals)
     remember(arrivals, spark.read.parquet(arrivals).schema, state)
+    first = set(Path(arrivals).glob("*.parquet"))
     spark.createDataFrame([("k", 6, 3, 2)], schema).write.mode("append").parquet(arrivals)
+    for file in set(Path(arrivals).glob("*.parquet")) - first:
+        os.utime(file, (time.time() - 365 * 86400,) * 2)
     for _ in range(2):  # the second call finds nothing new
         found = remember(arrivals, spark.read.parquet(arrivals).schema, state)
         assert sorted((r.key, r.best.id, r.copies) for r in found.collect()) == [("k", 3, 2), ("l", 2, 1)]
