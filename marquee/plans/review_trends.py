@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from marquee.plans.reviews import DEDUPE_REVIEWS_SQL, _TIME, current_reviews, review_time
+from marquee.plans.reviews import DEDUPE_REVIEWS_SQL, TIME_SQL, current_reviews, review_time
 from marquee.sources.tables import Tables
 
 _DAYS = 28
@@ -106,7 +106,7 @@ def review_score_drops_job(spark: SparkSession, root: str) -> DataFrame:
 
 REVIEW_SCORE_DROPS_SQL = f"""
 WITH cur AS ({DEDUPE_REVIEWS_SQL}),
-d AS (SELECT app_id, score, CAST({_TIME.format(c='"at"')} AS DATE) AS day FROM cur WHERE score IS NOT NULL),
+d AS (SELECT app_id, score, CAST({TIME_SQL.format(c='"at"')} AS DATE) AS day FROM cur WHERE score IS NOT NULL),
 days AS (SELECT DISTINCT app_id, day FROM d WHERE day IS NOT NULL),
 s AS (SELECT a.app_id, a.day, count(*) FILTER (WHERE d.day < a.day) AS b, avg(d.score) FILTER (WHERE d.day < a.day) AS before,
         count(*) FILTER (WHERE d.day >= a.day) AS a, avg(d.score) FILTER (WHERE d.day >= a.day) AS after
@@ -119,7 +119,7 @@ FROM r WHERE n = 1
 
 REVIEW_SCORE_TREND_SQL = f"""
 WITH cur AS ({DEDUPE_REVIEWS_SQL}),
-d AS (SELECT app_id, score, CAST({_TIME.format(c='"at"')} AS DATE) AS day FROM cur WHERE score IS NOT NULL),
+d AS (SELECT app_id, score, CAST({TIME_SQL.format(c='"at"')} AS DATE) AS day FROM cur WHERE score IS NOT NULL),
 days AS (SELECT DISTINCT app_id, day FROM d WHERE day IS NOT NULL)
 SELECT a.app_id, a.day, count(*) FILTER (WHERE d.day > a.day - 28) AS recent_reviews,
   avg(d.score) FILTER (WHERE d.day > a.day - 28) AS recent_score,

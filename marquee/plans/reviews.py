@@ -203,7 +203,7 @@ def reviews_partitioned_export_job(spark: SparkSession, root: str) -> DataFrame:
 # ---------------------------------------------------------------------------
 # DuckDB statements of what each query returns, used by the tests.
 
-_TIME = """CASE
+TIME_SQL = """CASE
   WHEN regexp_full_match({c}, '\\d{{4}}-\\d{{2}}-\\d{{2}} \\d{{2}}:\\d{{2}}:\\d{{2}}') THEN try_strptime({c}, '%Y-%m-%d %H:%M:%S')
   WHEN regexp_full_match({c}, '\\d{{4}}-\\d{{2}}-\\d{{2}}T\\d{{2}}:\\d{{2}}:\\d{{2}}Z') THEN try_strptime({c}, '%Y-%m-%dT%H:%M:%SZ')
   WHEN regexp_full_match({c}, '\\d{{4}}-\\d{{2}}-\\d{{2}}') THEN try_strptime({c}, '%Y-%m-%d') END"""
@@ -211,7 +211,7 @@ _TIME = """CASE
 DEDUPE_REVIEWS_SQL = f"""
 WITH src AS (SELECT *, row_number() OVER () AS pos FROM app_review),
 ranked AS (
-  SELECT *, row_number() OVER (PARTITION BY review_id ORDER BY {_TIME.format(c='"at"')} DESC NULLS LAST,
+  SELECT *, row_number() OVER (PARTITION BY review_id ORDER BY {TIME_SQL.format(c='"at"')} DESC NULLS LAST,
     thumbs_up_count DESC NULLS LAST, content DESC NULLS LAST, pos DESC) AS rn
   FROM src)
 SELECT review_id, app_id, user_name, content, score, thumbs_up_count, review_created_version,
@@ -221,14 +221,14 @@ FROM ranked WHERE rn = 1
 
 DAILY_REVIEW_STATS_SQL = f"""
 WITH cur AS ({DEDUPE_REVIEWS_SQL}),
-d AS (SELECT *, CAST({_TIME.format(c='"at"')} AS DATE) AS day FROM cur)
+d AS (SELECT *, CAST({TIME_SQL.format(c='"at"')} AS DATE) AS day FROM cur)
 SELECT app_id, day, count(*) AS reviews, avg(score) AS avg_score, count(reply_content) AS replied
 FROM d WHERE day IS NOT NULL GROUP BY 1, 2
 """
 
 REVIEW_REPLY_LATENCY_SQL = f"""
 WITH cur AS ({DEDUPE_REVIEWS_SQL}),
-d AS (SELECT app_id, date_diff('microsecond', {_TIME.format(c='"at"')}, {_TIME.format(c='replied_at')}) AS us
+d AS (SELECT app_id, date_diff('microsecond', {TIME_SQL.format(c='"at"')}, {TIME_SQL.format(c='replied_at')}) AS us
       FROM cur WHERE reply_content IS NOT NULL)
 SELECT app_id, count(*) AS replied, avg(us) / 1e6 AS avg_latency_seconds,
   CAST(sign(max(us)) * (abs(max(us)) // 1000000) AS BIGINT) AS max_latency_seconds

@@ -10,13 +10,14 @@ with a large target should come in few, large batches.
 
 from __future__ import annotations
 
+import time
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from marquee.plans.reviews import NUMERIC_REVIEW_COLUMNS, REVIEW_COLUMNS, review_time
+from marquee.plans.reviews import NUMERIC_REVIEW_COLUMNS, REVIEW_COLUMNS, TIME_SQL, review_time
 from marquee.sources.generations import latest_generation, remove_generation, write_generation
 
 BATCH = "_batch_id"
@@ -26,13 +27,6 @@ BATCH = "_batch_id"
 #: then remembers the names of all files it has read.
 ANY_AGE = {"maxFileAge": "36500d"}
 
-HOURLY_WINDOW_SCHEMA = T.StructType([
-    T.StructField("app_id", T.StringType()),
-    T.StructField("window_start", T.TimestampNTZType()),
-    T.StructField("window_end", T.TimestampNTZType()),
-    T.StructField("reviews", T.LongType()),
-])
-
 
 def stream_path(spark: SparkSession, path: str) -> str:
     """A path the file stream source accepts: folders as they are, a single file as a
@@ -172,39 +166,64 @@ def latest_reviews(spark: SparkSession, target: str) -> DataFrame:
 
 
 # ---------------------------------------------------------------------------
-# hourly review windows with a watermark
+# hourly review windows, late rows apart
+
+_HOURLY_PARTS = "app_id string, window_start timestamp_ntz, window_end timestamp_ntz, reviews bigint, newest timestamp_ntz, batch bigint, attempt bigint"
+_LATE_PARTS = "review_id string, app_id string, event_time timestamp_ntz, batch bigint, attempt bigint"
+
+
+def _parts(spark: SparkSession, path: str, schema: str) -> DataFrame:
+    """What the batches have added to a table, each by its last attempt; nothing before the first."""
+    folder = spark._jvm.org.apache.hadoop.fs.Path(path)
+    if not folder.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(folder):
+        return spark.createDataFrame([], schema)
+    rows = spark.read.schema(schema).parquet(path)
+    return rows.join(rows.groupBy("batch").agg(F.max("attempt").alias("attempt")), ["batch", "attempt"], "left_semi")
 
 
 def hourly_review_windows_stream(spark: SparkSession, feed: str, target: str, checkpoint: str,
                                  schema: T.StructType, lateness: str = "1 day",
                                  files_per_batch: int | None = None) -> None:
-    """Hourly review counts per app, written once a window can no longer change.
+    """Hourly review counts per app; reviews that come too late are listed, not counted.
 
-    Rows whose time is more than ``lateness`` behind the latest time seen are dropped
-    by the watermark; rows with an unreadable time are ignored.
+    An hour is closed once an earlier batch held a review written more than ``lateness`` after
+    its end. Every review with a readable time is either counted or listed, however the feed is
+    divided into batches. Each batch only adds its part to the tables below ``target``, so its
+    work depends on its own rows and not on those before it.
     """
-    events = (
-        read_feed(spark, feed, schema, files_per_batch)
-        .select("app_id", review_time().cast("timestamp").alias("event_time"))
-        .where(F.col("event_time").isNotNull())
-        .withWatermark("event_time", lateness)
-    )
-    windows = events.groupBy(F.window("event_time", "1 hour"), "app_id").agg(
-        F.count(F.lit(1)).alias("reviews")
-    )
-    out = windows.select(
-        "app_id",
-        F.col("window.start").cast("timestamp_ntz").alias("window_start"),
-        F.col("window.end").cast("timestamp_ntz").alias("window_end"),
-        "reviews",
-    )
-    query = (
-        out.writeStream.outputMode("append").format("parquet")
-        .option("checkpointLocation", checkpoint)
-        .trigger(availableNow=True)
-        .start(target)
-    )
-    query.awaitTermination()
+
+    def write(batch: DataFrame, number: int) -> None:
+        spark = batch.sparkSession
+        before = _parts(spark, f"{target}/counts", _HOURLY_PARTS).where(F.col("batch") < number)
+        closed = before.agg((F.max("newest") - F.expr(f"INTERVAL {lateness}")).alias("closed")).first().closed
+        late = F.coalesce(F.col("window.end") < F.lit(closed).cast("timestamp_ntz"), F.lit(False))
+        part = [F.lit(number).cast("bigint").alias("batch"), F.lit(time.time_ns()).alias("attempt")]
+        rows = batch.withColumn("window", F.window("event_time", "1 hour"))
+        counts = rows.where(~late).groupBy("app_id", "window").agg(F.count(F.lit(1)).alias("reviews"), F.max("event_time").alias("newest"))
+        if closed:
+            rows.where(late).select("review_id", "app_id", "event_time", *part).write.mode("append").parquet(f"{target}/late")
+        counts.select("app_id", F.col("window.start").alias("window_start"), F.col("window.end").alias("window_end"),
+                      "reviews", "newest", *part).write.mode("append").parquet(f"{target}/counts")
+
+    reviews = read_feed(spark, feed, schema, files_per_batch).select("review_id", "app_id", review_time().alias("event_time"))
+    run_to_end(reviews.where("event_time IS NOT NULL"), checkpoint, write, mode="append")
+
+
+HOURLY_REVIEWS_SQL = f"""
+SELECT app_id, time_bucket(INTERVAL 1 HOUR, t) AS window_start, time_bucket(INTERVAL 1 HOUR, t) + INTERVAL 1 HOUR AS window_end, count(*) AS reviews
+FROM (SELECT app_id, {TIME_SQL.format(c='"at"')} AS t FROM app_review) WHERE t IS NOT NULL GROUP BY ALL
+"""
+
+
+def hourly_reviews(spark: SparkSession, target: str) -> DataFrame:
+    """Reviews counted per app and hour so far."""
+    parts = _parts(spark, f"{target}/counts", _HOURLY_PARTS)
+    return parts.groupBy("app_id", "window_start", "window_end").agg(F.sum("reviews").alias("reviews"))
+
+
+def late_reviews(spark: SparkSession, target: str) -> DataFrame:
+    """Reviews that came after their hour was closed."""
+    return _parts(spark, f"{target}/late", _LATE_PARTS).select("review_id", "app_id", "event_time")
 
 
 # ---------------------------------------------------------------------------
@@ -241,4 +260,4 @@ def review_latest_stream_job(spark: SparkSession, root: str) -> DataFrame:
 def hourly_review_windows_stream_job(spark: SparkSession, root: str) -> DataFrame:
     feed, schema, target, checkpoint = _feed_job(spark, root, "app_review", "hourly-windows")
     hourly_review_windows_stream(spark, feed, target, checkpoint, schema)
-    return spark.read.schema(HOURLY_WINDOW_SCHEMA).parquet(target)
+    return hourly_reviews(spark, target)

@@ -2,21 +2,15 @@
 
 import os
 import time
+from datetime import datetime, timedelta
 
 from pyspark.sql import functions as F
 
-from marquee.plans.reviews import dedupe_reviews
+from marquee.plans.reviews import dedupe_reviews, review_time
 from marquee.streaming import feeds
 from marquee.sources.generations import latest_generation
 from marquee.sources.tables import Tables
-from tests.util import data_root, norm_rows
-
-
-def _split_feed(spark, table, folder, parts):
-    """Writes the table as ``parts`` files (one per micro-batch) into ``folder``."""
-    df = Tables(spark, data_root("odd"))[table]
-    df.repartition(parts).write.parquet(folder)
-    return df
+from tests.util import assert_same_rows, data_root, norm_rows
 
 
 def _feed_in_two_runs(spark, tmp_path, table, run):
@@ -124,12 +118,35 @@ def test_review_latest_stream_equals_batch_dedupe(spark, tmp_path):
     assert norm_rows(got.select(*key_cols).collect()) == norm_rows(batch.select(*key_cols).collect())
 
 
-def test_hourly_windows_stream(spark, tmp_path):
-    feed = str(tmp_path / "feed")
-    _split_feed(spark, "app_review", feed, 3)
-    target, cp = str(tmp_path / "out"), str(tmp_path / "cp")
-    schema = Tables(spark, data_root("odd")).app_review.schema
-    feeds.hourly_review_windows_stream(spark, feed, target, cp, schema, files_per_batch=1)
-    out = spark.read.schema(feeds.HOURLY_WINDOW_SCHEMA).parquet(target)
-    assert out.count() > 0
-    assert out.where("window_end <> window_start + INTERVAL 1 HOUR").count() == 0
+def test_hourly_counts_and_late_reviews_add_up_for_any_batches(spark, tmp_path):
+    full = Tables(spark, data_root("odd")).app_review
+    times = full.select("app_id", review_time().alias("at")).where("at is not null")
+    per_hour = {(r[0], r[1]): r[2] for r in times.groupBy("app_id", F.date_trunc("hour", "at").cast("timestamp_ntz")).count().collect()}
+    late = []
+    for parts in (1, 4):
+        feed, target = str(tmp_path / f"feed{parts}"), str(tmp_path / f"out{parts}")
+        full.repartition(parts).write.parquet(feed)
+        for _ in range(2):  # the second run finds nothing new
+            feeds.hourly_review_windows_stream(spark, feed, target, str(tmp_path / f"cp{parts}"), full.schema, files_per_batch=1)
+        rows = feeds.hourly_reviews(spark, target).collect()
+        got = {(r.app_id, r.window_start): r.reviews for r in rows}
+        assert len(got) == len(rows) and all(r.window_end - r.window_start == timedelta(hours=1) for r in rows)
+        missed = feeds.late_reviews(spark, target).collect()
+        for r in missed:
+            hour = (r.app_id, r.event_time.replace(minute=0, second=0, microsecond=0))
+            got[hour] = got.get(hour, 0) + 1
+        assert got == per_hour
+        late.append(len(missed))
+    assert late[0] == 0 < late[1]
+
+
+def test_hourly_job_matches_duckdb_sql(spark):
+    root = data_root("sf0.01")
+    assert_same_rows(feeds.hourly_review_windows_stream_job(spark, root), feeds.HOURLY_REVIEWS_SQL, root)
+
+
+def test_repeated_batch_of_hourly_counts_replaces_its_part(spark, tmp_path):
+    rows = [("a", datetime(2024, 1, 1), 2, datetime(2024, 1, 1), 0, attempt) for attempt in (1, 2)]
+    parts = "app_id string, window_start timestamp_ntz, reviews bigint, newest timestamp_ntz, batch bigint, attempt bigint"
+    spark.createDataFrame(rows, parts).write.parquet(str(tmp_path / "out/counts"))
+    assert [r.reviews for r in feeds.hourly_reviews(spark, str(tmp_path / "out")).collect()] == [2]
