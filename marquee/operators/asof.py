@@ -7,11 +7,11 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from marquee.operators.sequences import BUCKET, range_buckets
+from marquee.operators.sequences import BUCKET, PIECE_ROWS, range_buckets
 
 
 def asof_join(left: DataFrame, right: DataFrame, key: str, left_time: str, right_time: str,
-              values: Sequence[str], rows_per_piece: int = 1_000_000) -> DataFrame:
+              values: Sequence[str], rows_per_piece: int = PIECE_ROWS) -> DataFrame:
     """``left`` with the ``values`` of the row of ``right`` that was the latest by then.
 
     That row has the same ``key`` and the greatest ``right_time`` at or before ``left_time``; of

@@ -2,72 +2,72 @@
 
 A plain ``Window.partitionBy(key).orderBy(ts)`` sends every row of a key to one
 task. When one renter holds a tenth (or a third) of all rentals, that task sorts a
-tenth of the table alone. The operators here split each key's rows into time
-buckets and work on ``(key, bucket)`` partitions instead; what crosses a bucket edge
-(the previous row, a running total) comes from a small per-bucket summary that is
-ordered per key and joined back.
-
-The bucket must be monotone in the sequence order: rows of a later bucket must come
-after all rows of an earlier bucket. A truncation of the leading order column (for
-example its week) satisfies this.
+tenth of the table alone. The operators here cut the sequence of each key into pieces of
+a bounded number of rows and work on ``(key, piece)`` partitions instead; what crosses the
+edge of a piece (the previous row, a running total) comes from a small summary per piece
+that is ordered per key and joined back.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from marquee.session import stored
 
 BUCKET = "_seq_bucket"
+#: How many rows a piece of a sequence holds, about.
+PIECE_ROWS = 1_000_000
 
 
-def week_bucket(ts: str) -> Column:
-    """Weeks since 1970-01-01 of a timestamp or date column."""
-    return F.floor(F.datediff(F.to_date(F.col(ts)), F.lit("1970-01-01").cast("date")) / 7)
-
-
-def range_buckets(df: DataFrame, key: Sequence[str], time: str, rows: int = 1_000_000) -> DataFrame:
+def range_buckets(df: DataFrame, key: Sequence[str], time: str, rows: int = PIECE_ROWS) -> DataFrame:
     """``df``, stored, with a column ``BUCKET`` that cuts the sequence of a key every ``rows`` rows or so.
 
     The rows are dealt into ranges of key and time of nearly equal size, so the pieces of a key stay
-    as small when it gets more rows. Rows with the same key and time stay together.
+    as small when it gets more rows. Rows with the same key and time stay together. ``df`` is read
+    three times, so store it first if it takes more than a scan to make.
     """
     pieces = max(df.sparkSession.sparkContext.defaultParallelism, df.count() // rows)
     dealt = df.repartitionByRange(pieces, *key, time)
     return stored(dealt.withColumn(BUCKET, F.spark_partition_id().cast("bigint")), "sequence-pieces")
 
 
+def _cut(df: DataFrame, key: list[str], time: str, piece_rows: int) -> DataFrame:
+    """``df`` cut into pieces; a struct names the piece, since null keys are equal within one."""
+    pieces = df if BUCKET in df.columns else range_buckets(df, key, time, piece_rows)
+    return pieces.withColumn("_seq_piece", F.struct(*key, BUCKET))
+
+
 def with_previous(
     df: DataFrame,
     key: Sequence[str],
     order: Sequence[str],
     carry: Sequence[str],
-    bucket: Column,
     prefix: str = "prev_",
+    piece_rows: int = PIECE_ROWS,
 ) -> DataFrame:
     """Adds ``<prefix><c>`` for every column c of ``order`` and ``carry``: its value on
-    the previous row of the same key in ``order`` (null on the key's first row)."""
+    the previous row of the same key in ``order`` (null on the key's first row).
+
+    Rows that :func:`range_buckets` has cut already are taken as they are and keep their ``BUCKET``.
+    """
     key, order = list(key), list(order)
     cols = list(dict.fromkeys(order + list(carry)))
-    based = df.withColumn(BUCKET, bucket)
-    w = Window.partitionBy(*key, BUCKET).orderBy(*order)
+    based = _cut(df, key, order[0], piece_rows)
+    w = Window.partitionBy("_seq_piece").orderBy(*order)
     local = based.select(
         "*",
         F.row_number().over(w).alias("_seq_pos"),
         *[F.lag(c).over(w).alias(f"_seq_lag_{c}") for c in cols],
     )
-    # The last row of every bucket: a struct compares field by field, so the max of
+    # The last row of every piece: a struct compares field by field, so the max of
     # (order..., carry...) is the row that sorts last.
-    last = based.groupBy(*key, BUCKET).agg(F.max(F.struct(*cols)).alias("_seq_last"))
-    before = last.select(
-        *key,
-        BUCKET,
-        F.lag("_seq_last").over(Window.partitionBy(*key).orderBy(BUCKET)).alias("_seq_before"),
-    )
-    joined = local.join(before, [*key, BUCKET], "left")
+    last = based.groupBy("_seq_piece").agg(F.max(F.struct(*cols)).alias("_seq_last"))
+    sequence = Window.partitionBy(*[f"_seq_piece.{k}" for k in key]).orderBy(f"_seq_piece.{BUCKET}")
+    before = last.select("_seq_piece", F.lag("_seq_last").over(sequence).alias("_seq_before"))
+    joined = local.join(before, "_seq_piece", "left")
     out = joined.select(
         *[F.col(c) for c in df.columns],
         *[
@@ -85,30 +85,25 @@ def with_running_sum(
     key: Sequence[str],
     order: Sequence[str],
     value: str,
-    bucket: Column,
     name: str,
+    piece_rows: int = PIECE_ROWS,
 ) -> DataFrame:
-    """Adds ``name``: the sum of ``value`` over this row and all earlier rows of its key."""
+    """Adds ``name``: the sum of ``value`` over this row and all earlier rows of its key.
+
+    Rows that :func:`range_buckets` has cut already are taken as they are and keep their ``BUCKET``.
+    """
     key, order = list(key), list(order)
-    based = df.withColumn(BUCKET, bucket)
+    based = _cut(df, key, order[0], piece_rows)
     w = (
-        Window.partitionBy(*key, BUCKET)
+        Window.partitionBy("_seq_piece")
         .orderBy(*order)
         .rowsBetween(Window.unboundedPreceding, Window.currentRow)
     )
     local = based.withColumn("_seq_local", F.sum(value).over(w))
-    totals = based.groupBy(*key, BUCKET).agg(F.sum(value).alias("_seq_total"))
-    earlier = totals.select(
-        *key,
-        BUCKET,
-        F.sum("_seq_total")
-        .over(
-            Window.partitionBy(*key)
-            .orderBy(BUCKET)
-            .rowsBetween(Window.unboundedPreceding, -1)
-        )
-        .alias("_seq_offset"),
-    )
-    joined = local.join(earlier, [*key, BUCKET], "left")
+    totals = based.groupBy("_seq_piece").agg(F.sum(value).alias("_seq_total"))
+    sequence = Window.partitionBy(*[f"_seq_piece.{k}" for k in key]).orderBy(f"_seq_piece.{BUCKET}")
+    before = sequence.rowsBetween(Window.unboundedPreceding, -1)
+    earlier = totals.select("_seq_piece", F.sum("_seq_total").over(before).alias("_seq_offset"))
+    joined = local.join(earlier, "_seq_piece", "left")
     total = F.col("_seq_local") + F.coalesce(F.col("_seq_offset"), F.lit(0).cast(joined.schema["_seq_local"].dataType))
     return joined.select(*[F.col(c) for c in df.columns], total.alias(name))

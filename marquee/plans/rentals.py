@@ -5,8 +5,8 @@ Plans follow three rules so they hold at scale:
 * Fact tables (rental, payment) are aggregated to the coarsest key the answer allows
   (per copy, per film, per month) before they meet dimension tables, since Spark does
   not push aggregates below joins by itself.
-* Per-renter sequences (running totals, gaps, visits) use the bucketed operators in
-  ``marquee.operators.sequences``: one renter holds about a tenth of all rentals, and
+* Per-renter sequences (running totals, gaps, visits) use the operators in
+  ``marquee.operators.sequences``, which cut them into pieces: one renter holds about a tenth of all rentals, and
   a plain per-renter window would sort all of them in one task.
 * Global values (the last rental time) are scalar subqueries, not cross joins.
 """
@@ -18,8 +18,9 @@ from pyspark.sql import functions as F
 
 from marquee.functions.text import normalized
 from marquee.operators.ranking import rank_within
-from marquee.operators.sequences import week_bucket, with_previous, with_running_sum
+from marquee.operators.sequences import range_buckets, with_previous, with_running_sum
 from marquee.plans.reports import film_payment_totals, returned_rental_time_by_film, seconds
+from marquee.session import stored
 from marquee.sources.tables import Tables
 
 DAY_US = 86_400 * 1_000_000
@@ -379,7 +380,6 @@ def customer_running_spend(payment: DataFrame) -> DataFrame:
         key=["customer_id"],
         order=["payment_date", "payment_id"],
         value="amount",
-        bucket=week_bucket("payment_date"),
         name="running_total",
     )
     return out.withColumn("running_total", F.col("running_total").cast("decimal(15,2)"))
@@ -391,7 +391,6 @@ def _rentals_with_previous(rental: DataFrame, carry: list[str]) -> DataFrame:
         key=["customer_id"],
         order=["rental_date", "rental_id"],
         carry=carry,
-        bucket=week_bucket("rental_date"),
     )
 
 
@@ -417,15 +416,15 @@ def rental_gaps_per_customer(rental: DataFrame) -> DataFrame:
 
 def rental_visits(rental: DataFrame, gap_seconds: int = 3600) -> DataFrame:
     """Each renter's runs of rentals that start at most ``gap_seconds`` apart."""
-    seq = _rentals_with_previous(rental.select("customer_id", "rental_date", "rental_id"), [])
+    pieces = range_buckets(rental.select("customer_id", "rental_date", "rental_id"), ["customer_id"], "rental_date")
+    seq = _rentals_with_previous(pieces, [])
     gap = F.timestamp_diff("MICROSECOND", F.col("prev_rental_date"), F.col("rental_date"))
     starts = seq.withColumn(
         "starts_visit",
         F.when(F.col("prev_rental_date").isNull() | (gap > F.lit(gap_seconds * 1_000_000)), 1).otherwise(0),
     )
     numbered = with_running_sum(
-        starts, ["customer_id"], ["rental_date", "rental_id"], "starts_visit",
-        week_bucket("rental_date"), "visit_no",
+        starts, ["customer_id"], ["rental_date", "rental_id"], "starts_visit", "visit_no",
     )
     return numbered.groupBy("customer_id", "visit_no").agg(
         F.min("rental_date").alias("visit_start"),
@@ -440,7 +439,7 @@ def film_next_rental_pairs(rental: DataFrame, inventory: DataFrame, gap_seconds:
     rows = rental.select("customer_id", "rental_date", "rental_id", "inventory_id").join(
         inventory.select("inventory_id", "film_id"), "inventory_id"
     )
-    seq = _rentals_with_previous(rows.drop("inventory_id"), ["film_id"])
+    seq = _rentals_with_previous(stored(rows.drop("inventory_id"), "rented-films"), ["film_id"])
     gap = F.timestamp_diff("MICROSECOND", F.col("prev_rental_date"), F.col("rental_date"))
     pairs = seq.where(
         F.col("prev_film_id").isNotNull()

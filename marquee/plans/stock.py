@@ -7,13 +7,13 @@ import logging
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from marquee.operators.sequences import week_bucket, with_running_sum
+from marquee.operators.sequences import with_running_sum
 from marquee.session import fresh_dir, stored
 from marquee.sources.generations import write_generation
 from marquee.sources.tables import Tables
 
-#: Rentals of one month are spread over this many tasks, and so over as many files at most.
-_FILES_PER_MONTH = 8
+#: So many rentals of a month go into one file, about.
+_ROWS_PER_FILE = 1_000_000
 _WEEKS_AHEAD = 13
 #: The forecast is the mean of this many last weeks, half a year, so that it follows slow change but not single weeks.
 _WEEKS_LEARNED = 26
@@ -44,10 +44,15 @@ def rental_facts(t: Tables) -> DataFrame:
     )
 
 
-def write_rental_facts(t: Tables, table: str) -> DataFrame:
-    """Writes ``rental_facts`` below ``table``, one folder per month, in place of an earlier copy; reads it back."""
+def write_rental_facts(t: Tables, table: str, rows_per_file: int = _ROWS_PER_FILE) -> DataFrame:
+    """Writes ``rental_facts`` below ``table``, one folder per month, in place of an earlier copy; reads it back.
+
+    A month is written by as many tasks as the fullest month needs for files of about ``rows_per_file`` rows.
+    """
     facts = rental_facts(t)
-    months = facts.repartition("rental_month", F.pmod(F.hash("rental_id"), F.lit(_FILES_PER_MONTH)))
+    per_month = t.rental.groupBy(F.date_trunc("month", "rental_date")).count()
+    files = -(-(per_month.agg(F.max("count")).first()[0] or 1) // rows_per_file)
+    months = facts.repartition("rental_month", F.pmod(F.xxhash64("rental_id"), F.lit(files)))
     path = write_generation(months, table, ["rental_month"])
     return t.spark.read.schema(facts.schema).parquet(path).select(*facts.columns)
 
@@ -73,7 +78,7 @@ def film_stockouts(inventory: DataFrame, rental: DataFrame) -> DataFrame:
     def steps(rows: DataFrame, key: list[str]) -> DataFrame:
         """Steps of one moment added up, with the running sum after each."""
         moments = rows.groupBy(*key, "at").agg(F.sum("step").alias("step")).where("step != 0")
-        return with_running_sum(moments, key, ["at"], "step", week_bucket("at"), "level")
+        return with_running_sum(stored(moments, "moments"), key, ["at"], "step", "level")
 
     edges = F.explode(F.array(
         F.struct(F.col("rental_date").alias("at"), F.lit(1).alias("step")),

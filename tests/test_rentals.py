@@ -91,23 +91,27 @@ def test_heavy_hitters(spark):
 
 
 def test_sequences_split_hot_key(spark):
-    """A key whose rows span many buckets gets the same answer as one window."""
+    """A key with most rows within one day is cut into small pieces, and the answer is that of one window."""
+    from datetime import datetime, timedelta
+
     from pyspark.sql import functions as F
 
-    from marquee.operators.sequences import with_previous, with_running_sum
-
-    rows = [(1 if i % 3 else 2, i, i % 7) for i in range(200)]
-    df = spark.createDataFrame(rows, "k int, t int, v int")
-    bucket = F.floor(F.col("t") / 10)
-    prev = {(r.k, r.t): r.prev_t for r in with_previous(df, ["k"], ["t"], ["v"], bucket).collect()}
-    run = {(r.k, r.t): r.s for r in with_running_sum(df, ["k"], ["t"], "v", bucket, "s").collect()}
-    for k in (1, 2):
-        ts = sorted(t for kk, t, _ in rows if kk == k)
-        total = 0
-        for i, t in enumerate(ts):
-            total += t % 7
-            assert prev[(k, t)] == (ts[i - 1] if i else None)
-            assert run[(k, t)] == total
+    from marquee.operators.sequences import BUCKET, range_buckets, with_previous, with_running_sum
+
+    start = datetime(2024, 1, 1)
+    rows = [(None if i % 50 == 0 else 1 if i % 10 else 2, start + timedelta(minutes=i // 3) if i % 97 else None, i, i % 7) for i in range(3000)]
+    df = spark.createDataFrame(rows, "k int, t timestamp_ntz, n int, v int")
+    pieces = range_buckets(df, ["k"], "t", rows=100).groupBy("k", BUCKET).count()
+    assert pieces.agg(F.max("count")).first()[0] < 250
+
+    prev = {r.n: r.prev_n for r in with_previous(df, ["k"], ["t", "n"], ["v"], piece_rows=100).collect()}
+    run = {r.n: r.s for r in with_running_sum(df, ["k"], ["t", "n"], "v", "s", piece_rows=100).collect()}
+    for key in (1, 2, None):
+        total, last = 0, None
+        for _, t, n, v in sorted((r for r in rows if r[0] == key), key=lambda r: (r[1] is not None, r[1] or start, r[2])):
+            total += v
+            assert (prev[n], run[n]) == (last, total)
+            last = n
 
 
 def test_staff_revenue_and_rating_mix_add_up(spark):

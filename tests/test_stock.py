@@ -1,6 +1,7 @@
 import datetime as dt
 
 import pytest
+from pyspark.sql import functions as F
 
 from marquee.plans import stock
 from marquee.sources.tables import Tables
@@ -41,3 +42,18 @@ def test_forecast_beats_repeating_the_last_quarter(spark):
     errors = stock.forecast_errors(stock.demand_forecast(stock.weekly_rentals(t), last_week)).first()
     assert errors.forecast_error <= 0.8 * errors.repeat_error
     assert abs(errors.forecast_total - errors.rentals_total) <= 0.4 * errors.rentals_total
+
+
+def test_full_months_are_written_as_several_files(spark, tmp_path):
+    t = Tables(spark, data_root("odd"))
+    most = t.rental.groupBy(F.date_trunc("month", "rental_date")).count().agg(F.max("count")).first()[0]
+    merge_small_tasks = "spark.sql.adaptive.coalescePartitions.enabled"
+    spark.conf.set(merge_small_tasks, "false")
+    try:
+        for rows, least, files in ((most, 1, 1), (most // 6 + 1, 2, 6)):
+            table = tmp_path / str(rows)
+            assert stock.write_rental_facts(t, str(table), rows).count() == t.rental.count()
+            written = max(len(list(month.glob("*.parquet"))) for month in table.glob("generation-*/rental_month=*"))
+            assert least <= written <= files
+    finally:
+        spark.conf.unset(merge_small_tasks)
