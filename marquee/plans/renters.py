@@ -32,13 +32,28 @@ def without_up_to_two(text: Column, chars: int = _LOOKED_UP) -> Column:
     return F.array_distinct(F.flatten(pairs))
 
 
-def double_registrations(registrations: DataFrame) -> DataFrame:
+def close_names(names: DataFrame, crowded: int = 100) -> DataFrame:
+    """Pairs ``(first, other)`` of the ``names(city_id, postal_code, name, first)`` of one place at most two edits apart.
+
+    In places of up to ``crowded`` names every pair is compared; elsewhere those whose beginnings
+    agree but for two characters, so that a large place doesn't take the square of its names.
+    """
+    place = ["city_id", "postal_code"]
+    full = stored(names.groupBy(*place).count().where(F.col("count") > crowded).select(*place), "crowded-places")
+    keyed = names.join(full, place, "left_semi").withColumn("key", F.explode(without_up_to_two(F.col("name"))))
+    rows = names.join(full, place, "left_anti").withColumn("key", F.lit(0).cast("long")).unionByName(keyed)
+    other = rows.select(*place, "key", F.col("name").alias("other_name"), F.col("first").alias("other"))
+    # Spark takes exploded rows for as few as there were before and would broadcast them
+    pairs = rows.join(other.hint("merge"), [*place, "key"])
+    return pairs.where((F.col("name") < F.col("other_name")) & (F.levenshtein("name", "other_name", 2) >= 0)).select("first", "other").distinct()
+
+
+def double_registrations(registrations: DataFrame, crowded: int = 100) -> DataFrame:
     """Registrations of persons who have two or more, with the person's smallest ``registration_id``.
 
     Two registrations match if city and postal code are equal and the full names, without case and
     outer white space, are at most two edits apart; matches of matches are one person too. Equal
-    names of one place are compared once, and different ones only if their beginnings agree but for
-    two characters, so not every pair of a crowded postal code is looked at.
+    names of one place are compared once; ``close_names`` says how different ones are.
     """
     place = ["city_id", "postal_code"]
     name = F.concat_ws(" ", normalized(F.col("first_name")), normalized(F.col("last_name")))
@@ -46,10 +61,7 @@ def double_registrations(registrations: DataFrame) -> DataFrame:
     names = rows.select("registration_id", *place, name.alias("name")).groupBy(*place, "name").agg(
         F.min("registration_id").alias("first"), F.count(F.lit(1)).alias("n"))
     names = stored(names, "distinct-names")
-    keys = names.select(*place, "name", "first", F.explode(without_up_to_two(F.col("name"))).alias("key"))
-    one, two = keys.alias("a"), keys.select(*place, "key", F.col("name").alias("other_name"), F.col("first").alias("other"))
-    close = one.join(two, [*place, "key"]).where((F.col("name") < F.col("other_name")) & (F.levenshtein("name", "other_name", 2) >= 0))
-    persons = connected_components(close.select("first", "other").distinct(), "first", "other")
+    persons = connected_components(close_names(names.drop("n"), crowded), "first", "other")
     found = names.join(persons, F.col("first") == F.col("node"), "left").where("n > 1 OR component IS NOT NULL")
     found = found.select(*place, "name", F.coalesce("component", "first").alias("person_id"))
     return rows.withColumn("name", name).join(found, [*place, "name"]).select("registration_id", "person_id")

@@ -38,9 +38,18 @@ def test_doubles_match_comparing_all_pairs(spark):
     rows += [("s1", " Ab", "LONG NAME " * 40, 1, "9"), ("s2", "ab ", "long nme " + "long name " * 38 + "long nam", 1, "9"), ("s3", "ab", "other", 1, "9"), ("s4", "AB", "other", 1, "9")]
     table = spark.createDataFrame(rows, "registration_id string, first_name string, last_name string, city_id int, postal_code string")
     assert sorted(map(tuple, renters.double_registrations(table).collect())) == brute_force(rows)
+    assert sorted(map(tuple, renters.double_registrations(table, crowded=10).collect())) == brute_force(rows)
     assert renters.double_registrations(table.limit(0)).isEmpty()
 
 
+def test_names_with_letters_left_out_are_never_broadcast(spark):
+    names = spark.createDataFrame([(1, "07", "ann lee", "1"), (1, "07", "an lee", "1b")], "city_id int, postal_code string, name string, first string")
+    pairs = renters.close_names(names, crowded=1)
+    assert [tuple(r) for r in pairs.collect()] == [("1b", "1")]
+    join = [line for line in pairs._jdf.queryExecution().sparkPlan().toString().splitlines() if "Join" in line][0]
+    assert "SortMergeJoin" in join
+
+
 @pytest.mark.parametrize("scale", ["sf0.01", "odd"])
 def test_erasure_matches_duckdb_sql(spark, scale):
     root = data_root(scale)
