@@ -110,9 +110,14 @@ def fingerprint_links(distinct_bits: DataFrame, max_bits: int = 3, bucket_limit:
 
 
 def _verified(table: DataFrame, probes: DataFrame, max_bits: int) -> DataFrame:
+    """Pairs of ``table`` and ``probes`` with one segment value that are near enough.
+
+    Spark takes exploded rows for as few as there were before and would broadcast them, so
+    a merge join is asked for.
+    """
     near = F.bit_count(F.col("bits").bitwiseXOR(F.col("other"))) <= max_bits
     once = ~F.col("same") | (F.col("bits") < F.col("other"))
-    found = table.alias("t").join(probes.alias("p"), (F.col("t.segment") == F.col("p.segment")) & (F.col("t.value") == F.col("p.value")) & near & once)
+    found = table.alias("t").join(probes.alias("p").hint("merge"), (F.col("t.segment") == F.col("p.segment")) & (F.col("t.value") == F.col("p.value")) & near & once)
     return found.select(F.col("bits").alias("a"), F.col("other").alias("b"))
 
 
@@ -133,7 +138,7 @@ def _met(members: DataFrame, visitors: DataFrame, max_bits: int) -> DataFrame:
         reach = _ball(own, "point", others, max_bits - near)
         if max_bits - near >= 1:
             reach = reach.unionByName(_ball(guests, "point", others, max_bits - near - 1))
-        part = reach.join(centres, ["value", "point"]).where("bits != centre").select(F.col("bits").alias("a"), F.col("centre").alias("b")).distinct()
+        part = reach.join(centres.hint("merge"), ["value", "point"]).where("bits != centre").select(F.col("bits").alias("a"), F.col("centre").alias("b")).distinct()
         links = part if links is None else links.unionByName(part)
     return links
 

@@ -57,6 +57,14 @@ def test_links_connect_what_all_pairs_connect(spark, limit, most):
     assert {b: found.get(b, b) for b in bits} == groups(bits, most)
 
 
+@pytest.mark.parametrize("limit", [1000, 1])
+def test_looked_up_fingerprints_are_never_broadcast(spark, limit):
+    bits = spark.createDataFrame([(1,), (3,), (1 << 40,)], "bits long")
+    plan = fingerprint_links(bits, bucket_limit=limit)._jdf.queryExecution().sparkPlan().toString()
+    inner = [line for line in plan.splitlines() if "Join" in line and "Inner" in line]
+    assert inner and all("SortMergeJoin" in line for line in inner)
+
+
 def test_documents_with_odd_rows(spark):
     base = " ".join(f"w{i}" for i in range(400))
     rows = [(5, base, "x"), (3, base + " end", "x"), (9, base, None), (9, base, None), (7, None, "x"), (8, "  ", "x"), (1, "other words altogether here", "x")]
