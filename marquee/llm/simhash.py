@@ -153,10 +153,11 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     rows = stored(fingerprints(docs, id_col, text_col, words), "fingerprints")
     first = rows.groupBy("bits").agg(F.min("id").alias("first"))
     groups = stored(connected_components(fingerprint_links(first.select("bits"), max_bits, bucket_limit)), "fingerprint-groups")
-    smallest = groups.join(first, groups.node == first.bits).groupBy("component").agg(F.min("first").alias("reached"))
-    reached = groups.join(smallest, "component").select(F.col("node").alias("bits"), "reached")
-    component = first.join(reached, "bits", "left").select("bits", F.coalesce("reached", "first").alias("component_id"))
-    return rows.join(component, "bits").select(F.col("id").alias(id_col), F.lower(F.lpad(F.hex("bits"), 16, "0")).alias("fingerprint"), "component_id")
+    smallest = groups.join(first.hint("merge"), groups.node == first.bits).groupBy("component").agg(F.min("first").alias("reached"))
+    reached = groups.join(smallest.hint("merge"), "component").select(F.col("node").alias("bits"), "reached")
+    component = first.join(reached.hint("merge"), "bits", "left").select("bits", F.coalesce("reached", "first").alias("component_id"))
+    # groups grow with the documents, so they are merged with them and never sent whole to every executor
+    return rows.join(component.hint("merge"), "bits").select(F.col("id").alias(id_col), F.lower(F.lpad(F.hex("bits"), 16, "0")).alias("fingerprint"), "component_id")
 
 
 def near_duplicates_of_documents(spark, root: str) -> DataFrame:

@@ -65,6 +65,15 @@ def test_looked_up_fingerprints_are_never_broadcast(spark, limit):
     assert inner and all("SortMergeJoin" in line for line in inner)
 
 
+def test_groups_are_never_broadcast(spark):
+    text = " ".join(f"w{i}" for i in range(400))
+    docs = spark.createDataFrame([(1, text), (2, text + " end"), (3, "other words")], "doc_id long, text string")
+    found = near_duplicates(docs)
+    assert sorted((r.doc_id, r.component_id) for r in found.collect()) == [(1, 1), (2, 1), (3, 3)]
+    plan = found._jdf.queryExecution().executedPlan().toString()
+    assert "SortMergeJoin" in plan and "Broadcast" not in plan
+
+
 def test_documents_with_odd_rows(spark):
     base = " ".join(f"w{i}" for i in range(400))
     rows = [(5, base, "x"), (3, base + " end", "x"), (9, base, None), (9, base, None), (7, None, "x"), (8, "  ", "x"), (1, "other words altogether here", "x")]
