@@ -2,10 +2,10 @@
 
 Reviews are scraped repeatedly, so the same review appears several times (exact
 repeats, and edited versions with a later time). ``dedupe_reviews`` keeps one current
-row per review with a single aggregate: the row that sorts last by (time, thumbs up,
-content, input position) is the ``max`` of a struct, which Spark combines map-side
-before the shuffle, so even a review id repeated millions of times costs one row per
-map task.
+row per review: the first by (time, thumbs up, content, input position), greatest first.
+Spark drops the other rows of a review map-side before the shuffle, so even a review id
+repeated millions of times costs one row per map task. Only the columns that a job uses,
+and those that decide, are read and shuffled.
 """
 
 from __future__ import annotations
@@ -41,14 +41,8 @@ def dedupe_reviews(reviews: DataFrame, input_order: Column) -> DataFrame:
     position given by ``input_order``. All columns are kept unchanged.
     """
     cols = [c for c in reviews.columns if c in REVIEW_COLUMNS] or REVIEW_COLUMNS
-    rank = F.struct(
-        review_time().alias("t"),
-        F.col("thumbs_up_count").alias("u"),
-        F.col("content").alias("c"),
-        input_order.alias("o"),
-        F.struct(*cols).alias("row"),
-    )
-    return reviews.groupBy("review_id").agg(F.max(rank).alias("m")).select("m.row.*")
+    latest_first = [c.desc() for c in (review_time(), F.col("thumbs_up_count"), F.col("content"), input_order)]
+    return rank_within(reviews, ["review_id"], latest_first, 1, method="row").select(*cols)
 
 
 def current_reviews(t: Tables) -> DataFrame:

@@ -37,6 +37,13 @@ def test_top_k_per_group_limits_before_shuffle(spark):
     assert "WindowGroupLimit" in plan and "Partial" in plan
 
 
+def test_current_reviews_read_only_the_columns_in_use(spark):
+    t = Tables(spark, data_root("sf0.01"))
+    plan = _plan(reviews.current_reviews(t).select("review_id", "content"))
+    assert "ReadSchema: struct<review_id:string,content:string,thumbs_up_count:int,at:string," in plan
+    assert "reply_content" not in plan and "user_name" not in plan
+
+
 def test_sequences_do_not_window_over_whole_renters(spark):
     t = Tables(spark, data_root("sf0.01"))
     plan = _plan(rentals.customer_running_spend(t.payment))

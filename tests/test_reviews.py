@@ -1,6 +1,7 @@
 import pytest
 
 from marquee.plans import reviews
+from marquee.sources.tables import Tables
 from tests.util import assert_same_rows, data_root, duck_rows
 
 CASES = [
@@ -25,6 +26,21 @@ def test_dedupe_has_one_row_per_review(spark):
     assert df.count() == df.select("review_id").distinct().count()
 
 
+def test_dedupe_keeps_the_latest_row_with_nulls_and_repeats(spark, tmp_path):
+    rows = [  # made up for this test; the user names tell which row stays
+        ("a", "old", "x", 9, "2024-01-01"), ("a", "kept", None, None, "2024-01-02"),
+        ("b", "no time", "x", 9, "soon"), ("b", "kept", "x", 0, "2024-01-01"),
+        ("c", "no thumbs", "z", None, None), ("c", "kept", "a", 0, None),
+        ("d", "no text", None, 1, None), ("d", "kept", "", 1, None),
+        ("e", "first", "x", 1, None), ("e", "kept", "x", 1, None),
+        (None, "kept", None, None, None), ("f", "kept", "x", 1, None), ("f", "kept", "x", 1, None),
+    ]
+    table = str(tmp_path / "app_review.parquet")
+    spark.createDataFrame(rows, "review_id string, user_name string, content string, thumbs_up_count int, at string").coalesce(1).write.parquet(table)
+    got = reviews.current_reviews(Tables(spark, str(tmp_path))).select("review_id", "user_name").collect()
+    assert sorted(map(tuple, got), key=str) == sorted({(r[0], "kept") for r in rows}, key=str)
+
+
 def test_word_frequency_against_python(spark):
     import collections
 
