Review search: shuffle the words once, to the file that stores them

Symptom: review_search wrote 225 MB of shuffle data and read 308 MB for 0.02 GB of tables.
Evidence: Words were shuffled to be counted (82 MB) and shuffled again into ranges for the index files (114 MB); finding the ranges read the first shuffle twice.
Fix: Send each word straight to its range and count it there, in the sort order that the files need anyway.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 437 -> 421 s, shuffle 2.92 -> 1.35 GB, spill 0.00 -> 0.00 GB, read 0.37 -> 0.42 GB, longest task 7 -> 11 s, peak JVM execution memory of a task 302 -> 537 MB; at 6 GB of input CPU 2125 -> 1320 s, shuffle 16.61 -> 8.04 GB, spill 6.07 -> 0.00 GB, read 2.19 -> 2.46 GB, longest task 52 -> 17 s, peak JVM execution memory of a task 973 -> 570 MB; with hot keys, at 1 GB of input CPU 467 -> 402 s, shuffle 2.92 -> 1.35 GB, spill 0.00 -> 0.00 GB, read 0.37 -> 0.42 GB, longest task 6 -> 10 s, peak JVM execution memory of a task 302 -> 537 MB.

@@ -15,6 +15,18 @@ from marquee.sources.tables import Tables
 SEARCHES = ("refundo laggy", "crashalot olzu tho")
 
 
+def in_order(texts: DataFrame) -> DataFrame:
+    """How often each of ``words`` comes in each review, sorted by word and review, each task with a range of words.
+
+    Every place of a word is sent to where it is stored and counted there, in the order that the files
+    need anyway, so words are shuffled and sorted once.
+    """
+    places = texts.select("review_id", F.size("words").alias("length"), F.explode("words").alias("word")).repartitionByRange("word", "review_id")
+    same = Window.partitionBy("word", "review_id", "length").orderBy("length")
+    numbered = places.withColumns({"n": F.row_number().over(same), "last": F.lead("length").over(same).isNull()})
+    return numbered.where("last").select("word", "review_id", "n", "length").sortWithinPartitions("word", "review_id")
+
+
 def write_index(reviews: DataFrame, path: str, rows_per_file: int = 5_000_000) -> None:
     """Writes the words of all reviews with content to ``path``.
 
@@ -25,9 +37,7 @@ def write_index(reviews: DataFrame, path: str, rows_per_file: int = 5_000_000) -
     texts = stored(reviews.where("content IS NOT NULL").select("review_id", words(F.col("content")).alias("words")), "review-words")
     totals = texts.agg(F.count(F.lit(1)).alias("reviews"), F.coalesce(F.sum(F.size("words")), F.lit(0)).alias("words"))
     totals.write.parquet(f"{path}/totals")
-    counts = texts.select("review_id", F.size("words").alias("length"), F.explode("words").alias("word")).groupBy("word", "review_id", "length").agg(F.count(F.lit(1)).cast("int").alias("n"))
-    rows = counts.select("word", "review_id", "n", "length").repartitionByRange("word", "review_id").sortWithinPartitions("word", "review_id")
-    rows.write.option("maxRecordsPerFile", rows_per_file).parquet(f"{path}/postings")
+    in_order(texts).write.option("maxRecordsPerFile", rows_per_file).parquet(f"{path}/postings")
 
 
 def search(spark: SparkSession, path: str, searches: Sequence[str] = SEARCHES, best: int = 20) -> DataFrame:

@@ -32,3 +32,20 @@ def test_answers_match_scoring_every_review(spark, tmp_path):
     assert sorted((r.search, r.position, r.review_id, round(r.score, 9)) for r in got) == sorted(expected)
     turned = rs.search(spark, str(tmp_path / "index"), ["LAGGY refundo"]).collect()
     assert [r.review_id for r in turned] == [r.review_id for r in got if r.search == "refundo laggy"]
+
+
+def test_words_are_shuffled_and_sorted_once(spark):
+    texts = spark.createDataFrame([("a", ["so", "so", "good"])], "review_id string, words array<string>")
+    plan = rs.in_order(texts)._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("Exchange") == 1 and plan.count("Sort [") == 1
+
+
+def test_index_of_repeated_empty_and_missing_texts(spark, tmp_path):
+    # made-up reviews: one twice, one id with two texts, one without words, one without text, one without id
+    rows = [("a", "so so good"), ("a", "so so good"), ("b", "good"), ("b", "Not good"), ("c", "?!"), ("d", None), (None, "good")]
+    rs.write_index(spark.createDataFrame(rows, "review_id string, content string"), str(tmp_path / "index"))
+    rs.write_index(spark.createDataFrame([], "review_id string, content string"), str(tmp_path / "empty"))
+    read = lambda table: {tuple(r) for r in spark.read.parquet(str(tmp_path / table)).collect()}
+    assert read("index/totals") == {(6, 10)} and read("empty/totals") == {(0, 0)}
+    assert read("index/postings") == {
+        ("so", "a", 4, 3), ("good", "a", 2, 3), ("good", "b", 1, 1), ("good", "b", 1, 2), ("not", "b", 1, 2), ("good", None, 1, 1)}
