@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from marquee.plans import stock
 from marquee.sources.tables import Tables
-from tests.util import assert_same_rows, data_root
+from tests.util import assert_same_rows, data_root, write_repeats_and_nulls
 
 
 @pytest.mark.parametrize("scale", ["sf0.01", "odd"])
@@ -20,6 +20,17 @@ def test_facts_match_duckdb_sql(spark, scale):
     assert_same_rows(stock.rental_fact_table_job(spark, root), stock.RENTAL_FACT_TABLE_SQL, root)
 
 
+def test_facts_keep_repeated_rentals_and_missing_values(spark, tmp_path):
+    write_repeats_and_nulls(data_root("odd"), str(tmp_path), ["category", "film_category", "city"], ["rental", "inventory", "film", "renter", "payment"])
+    assert_same_rows(stock.rental_fact_table_job(spark, str(tmp_path)), stock.RENTAL_FACT_TABLE_SQL, str(tmp_path))
+
+
+def test_facts_get_their_widest_columns_last(spark):
+    plan = stock.rental_facts(Tables(spark, data_root("odd")))._jdf.queryExecution().optimizedPlan().toString()
+    joins = [line for line in plan.splitlines() if "Join LeftOuter" in line]
+    assert "inventory_id" in joins[0] and "customer_id" in joins[1] and "rental_id" in joins[2]
+
+
 def test_facts_replace_the_earlier_copy(spark, tmp_path):
     t = Tables(spark, data_root("odd"))
     stock.write_rental_facts(t, str(tmp_path))

@@ -8,6 +8,8 @@ import math
 import os
 
 import duckdb
+import pyarrow as pa
+import pyarrow.parquet as pq
 
 STORE_TABLES = [
     "category", "city", "film", "film_category", "actor", "film_actor", "inventory",
@@ -20,6 +22,17 @@ def data_root(scale: str = "sf0.01") -> str:
     return os.path.join(os.environ["TEST_DATA_DIR"], scale)
 
 
+def write_repeats_and_nulls(root: str, target: str, repeated: list[str], nulled: list[str]) -> None:
+    """Copies of tables for a test: a tenth of the rows comes twice; in ``nulled`` ones, another tenth has only its first value."""
+    for name in [*repeated, *nulled]:
+        table = pq.read_table(os.path.join(root, f"{name}.parquet"))
+        n = table.num_rows // 10 + 1
+        first = table.slice(n, n)
+        if name in nulled:
+            first = pa.table([first[f.name] if i == 0 else pa.nulls(len(first), f.type) for i, f in enumerate(table.schema)], schema=table.schema)
+        pq.write_table(pa.concat_tables([table.slice(0, n), table.slice(0, n), first, table.slice(2 * n)]), os.path.join(target, f"{name}.parquet"))
+
+
 def duck_rows(sql: str, root: str) -> tuple[list[str], list[tuple]]:
     con = duckdb.connect()
     con.execute("SET TimeZone='UTC'")
