Revenue rollup: give copies their categories before they meet the payments

Symptom: revenue_rollup_store_category_month wrote and read 83 MB of shuffle data for 0.07 GB of tables.
Evidence: Revenue was shuffled once more to add it up per film, store and month (22 MB), which left nearly as many rows as before; only categories make them few.
Fix: Join categories to the copies, so revenue per copy and month goes straight into sums per store, category and month.
Effect: at 1 GB of input CPU 280 -> 262 s, shuffle 0.88 -> 0.63 GB, spill 0.00 -> 0.00 GB, read 0.28 -> 0.28 GB, longest task 4 -> 5 s, peak JVM execution memory of a task 403 -> 403 MB; at 6 GB of input CPU 1045 -> 658 s, shuffle 6.77 -> 4.03 GB, spill 0.01 -> 0.00 GB, read 1.69 -> 1.69 GB, longest task 14 -> 11 s, peak JVM execution memory of a task 940 -> 839 MB; with hot keys, at 1 GB of input CPU 269 -> 226 s, shuffle 0.75 -> 0.58 GB, spill 0.00 -> 0.00 GB, read 0.28 -> 0.28 GB, longest task 4 -> 5 s, peak JVM execution memory of a task 336 -> 336 MB.

@@ -145,21 +145,26 @@ def revenue_rollup_store_category_month(
     payment: DataFrame, rental: DataFrame, inventory: DataFrame, film_category: DataFrame,
     category: DataFrame,
 ) -> DataFrame:
-    """Revenue by store, category and month with subtotals and a grand total (ROLLUP)."""
+    """Revenue by store, category and month with subtotals and a grand total (ROLLUP).
+
+    Copies get their film's categories before they meet the payments, so revenue per copy and month
+    is added up straight to few rows per store, category and month.
+    """
     per_copy = (
         payment.select("rental_id", "amount", month_start("payment_date").alias("month"))
         .join(rental.select("rental_id", "inventory_id"), "rental_id")
         .groupBy("inventory_id", "month")
         .agg(F.sum("amount").alias("revenue"), F.count(F.lit(1)).alias("payments"))
     )
-    per_film = (
-        per_copy.join(inventory.select("inventory_id", "film_id", "store_id"), "inventory_id")
-        .groupBy("film_id", "store_id", "month")
+    copies = inventory.select("inventory_id", "film_id", "store_id").join(
+        film_category.select("film_id", "category_id"), "film_id"
+    ).select("inventory_id", "store_id", "category_id")
+    per_category = (
+        per_copy.join(copies, "inventory_id")
+        .groupBy("store_id", "category_id", "month")
         .agg(F.sum("revenue").alias("revenue"), F.sum("payments").alias("payments"))
     )
-    rows = per_film.join(film_category.select("film_id", "category_id"), "film_id").join(
-        category.select("category_id", F.col("name").alias("category_name")), "category_id"
-    )
+    rows = per_category.join(category.select("category_id", F.col("name").alias("category_name")), "category_id")
     return rows.rollup("store_id", "category_name", "month").agg(
         F.sum("revenue").cast("decimal(15,2)").alias("revenue"),
         F.sum("payments").cast("bigint").alias("payments"),

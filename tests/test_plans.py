@@ -37,6 +37,12 @@ def test_top_k_per_group_limits_before_shuffle(spark):
     assert "WindowGroupLimit" in plan and "Partial" in plan
 
 
+def test_revenue_rollup_does_not_shuffle_revenue_per_film(spark):
+    plan = _plan(rentals.revenue_rollup_store_category_month_job(spark, data_root("sf0.01")))
+    keys = [line for line in plan.splitlines() if "Exchange hashpartitioning" in line and "month" in line]
+    assert keys and not any("film_id" in line for line in keys)
+
+
 def test_current_reviews_read_only_the_columns_in_use(spark):
     t = Tables(spark, data_root("sf0.01"))
     plan = _plan(reviews.current_reviews(t).select("review_id", "content"))

@@ -4,7 +4,7 @@ import pytest
 
 from marquee.plans import rentals
 from marquee.sources.tables import Tables
-from tests.util import assert_same_rows, data_root, duck_rows
+from tests.util import assert_same_rows, data_root, duck_rows, write_repeats_and_nulls
 
 CASES = [
     ("film_revenue_top3_per_category", rentals.FILM_REVENUE_TOP3_PER_CATEGORY_SQL),
@@ -40,6 +40,12 @@ def test_matches_duckdb_sql(spark, name, sql, scale):
     assert_same_rows(df, sql, root)
 
 
+def test_revenue_rollup_with_repeated_rows_and_missing_values(spark, tmp_path):
+    write_repeats_and_nulls(data_root("odd"), str(tmp_path), ["film_category", "category"], ["payment", "rental", "inventory"])
+    df = rentals.revenue_rollup_store_category_month_job(spark, str(tmp_path))
+    assert_same_rows(df, rentals.REVENUE_ROLLUP_STORE_CATEGORY_MONTH_SQL, str(tmp_path))
+
+
 def test_distinct_renters_within_error(spark):
     root = data_root("sf0.01")
     got = dict(rentals.distinct_renters_per_film_approx_job(spark, root).collect())
