@@ -24,7 +24,8 @@ def rental_facts(t: Tables) -> DataFrame:
 
     Payments are summed per rental and category names gathered per film before the joins, so
     no join multiplies rows. Rentals without a match keep nulls, ``[]`` or 0.00. Each join may
-    shuffle all rentals with what they have gathered so far, so the joins that add least come first.
+    shuffle all rentals with what they have gathered so far, so the narrow city comes before the film.
+    Money comes last: summing payments takes most memory, and a task gets fewer rentals the wider they are.
     """
     names = (
         t.film_category.join(t.category.select("category_id", "name"), "category_id")
@@ -35,7 +36,7 @@ def rental_facts(t: Tables) -> DataFrame:
     renters = t.renter.select("customer_id", "city_id").join(t.city.select("city_id", "city"), "city_id", "left")
     paid = t.payment.where("rental_id IS NOT NULL").groupBy("rental_id").agg(
         F.sum("amount").alias("amount"), F.count(F.lit(1)).alias("n"))
-    rows = t.rental.join(paid, "rental_id", "left").join(renters, "customer_id", "left").join(copies, "inventory_id", "left")
+    rows = t.rental.join(renters, "customer_id", "left").join(copies, "inventory_id", "left").join(paid, "rental_id", "left")
     return rows.select(
         "rental_id", F.to_date(F.date_trunc("month", "rental_date")).alias("rental_month"), "rental_date", "return_date",
         "customer_id", "city_id", "city", "inventory_id", "store_id", "film_id", "title", "rating",

@@ -25,10 +25,10 @@ def test_facts_keep_repeated_rentals_and_missing_values(spark, tmp_path):
     assert_same_rows(stock.rental_fact_table_job(spark, str(tmp_path)), stock.RENTAL_FACT_TABLE_SQL, str(tmp_path))
 
 
-def test_facts_get_their_widest_columns_last(spark):
+def test_facts_get_the_city_before_the_film_and_money_last(spark):
     plan = stock.rental_facts(Tables(spark, data_root("odd")))._jdf.queryExecution().optimizedPlan().toString()
     joins = [line for line in plan.splitlines() if "Join LeftOuter" in line]
-    assert "inventory_id" in joins[0] and "customer_id" in joins[1] and "rental_id" in joins[2]
+    assert "rental_id" in joins[0] and "inventory_id" in joins[1] and "customer_id" in joins[2]
 
 
 def test_facts_replace_the_earlier_copy(spark, tmp_path):
